@@ -15,17 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-TABLE_SCHEMAS: dict[str, StructType] = {
-    "doc_lines": StructType.fromDDL(
-        "doc string, version int, line_no bigint, text string, source string, "
-        "written_at timestamp, ingested_at timestamp"),
-    "doc_manifest": StructType.fromDDL(
-        "doc string, version int, path string, n_bytes bigint, listed_at timestamp"),
-    "stored_counts": StructType.fromDDL("doc string, version int, line_no bigint, line string"),
-    "doc_topics": StructType.fromDDL("doc string, topic string, annotator string, labeled_at timestamp"),
-    "vocab_lists": StructType.fromDDL("list_id bigint, list_name string, pos int, term string"),
-    "prefix_requests": StructType.fromDDL(
-        "request_id bigint, prefix string, min_length int, requested_at timestamp"),
+# Column names and types of each table, as DDL.
+TABLE_SCHEMAS: dict[str, str] = {
+    "doc_lines": "doc string, version int, line_no bigint, text string, source string, "
+        "written_at timestamp, ingested_at timestamp",
+    "doc_manifest": "doc string, version int, path string, n_bytes bigint, listed_at timestamp",
+    "stored_counts": "doc string, version int, line_no bigint, line string",
+    "doc_topics": "doc string, topic string, annotator string, labeled_at timestamp",
+    "vocab_lists": "list_id bigint, list_name string, pos int, term string",
+    "prefix_requests": "request_id bigint, prefix string, min_length int, requested_at timestamp",
 }
 
 # Tables whose text is tokenised; a scan of fewer splits than the cluster has
@@ -37,6 +35,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_schema(name: str) -> StructType:
+    """The StructType of a table (needs an active SparkSession to parse the DDL)."""
+    return StructType.fromDDL(TABLE_SCHEMAS[name])
+
+
 def check_schema(spark: SparkSession, path: str, expected: StructType) -> None:
     """Raise ValueError if the stored file's columns or types differ from ``expected``.
 
@@ -68,7 +71,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = F
     schema = TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
     if strict:
-        check_schema(spark, path, schema)
+        check_schema(spark, path, table_schema(name))
     df = spark.read.schema(schema).parquet(path)
     if spread and name in _TEXT_TABLES:
         cores = spark.sparkContext.defaultParallelism
