@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtally.session import ensure_checkpoint_dir
+
 from termtally.functions.lists import ranked_list
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -39,16 +41,19 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
 
     The rows are range-partitioned on the sort keys and sorted inside each
     partition; each row's index inside its partition comes from
-    ``monotonically_increasing_id``.  A small table of rows per (partition,
-    group) gives each partition its offset.  That table has at most
-    partitions x groups rows, so it is broadcast; use this only when the
+    ``monotonically_increasing_id``.  The tagged rows are checkpointed to the
+    shared checkpoint folder, so the partition layout (whose range bounds are
+    sampled) is fixed before it is read twice.  A small table of rows per
+    (partition, group) gives each partition its offset.  That table has at
+    most partitions x groups rows, so it is broadcast; use this only when the
     number of groups is bounded (the whole corpus, or a fixed request list).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order)
     sorted_df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    with_id = sorted_df.withColumn("_rid", F.monotonically_increasing_id())
+    with_id = sorted_df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     with_id = with_id.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS)) \
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     stats = with_id.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
