@@ -39,3 +39,25 @@ def source_prefix_distribution(spark: SparkSession, tables_dir: str, prefix: str
     tokens = tokenize(corpus, keep=("source",), positions=False)
     groups = corpus.select("source").distinct()
     return ops.prefix_distribution(tokens, groups, prefix, doc_col="source")
+
+
+def combined_reports(spark: SparkSession, tables_dir: str, prefix: str = "ex") -> DataFrame:
+    """(doc, vector, ex_terms, n_tokens): both reports' inputs from one reading of the corpus."""
+    return ops.combined_counts(current_tokens(spark, tables_dir), all_documents(spark, tables_dir), prefix=prefix)
+
+
+def write_combined_reports(combined: DataFrame, bow_path: str, distribution_path: str,
+                           mode: str = "errorifexists", single_file: bool = False) -> None:
+    """Write the vector report and the distribution report from one computed ``combined`` frame.
+
+    The combined rows are checkpointed to the shared checkpoint folder first,
+    so the text is read and counted once for both reports.
+    """
+    from termtally.session import ensure_checkpoint_dir
+    from termtally.sources.reports import write_bow_report, write_distribution_report
+
+    ensure_checkpoint_dir(combined.sparkSession)
+    fixed = combined.checkpoint(eager=True)
+    vectors, lists = ops.reports_from_combined(fixed)
+    write_bow_report(vectors, bow_path, mode=mode, single_file=single_file)
+    write_distribution_report(lists, distribution_path, mode=mode, single_file=single_file)
