@@ -7,8 +7,8 @@ tokens AS (
   FROM (SELECT *, regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9]+') AS t FROM corpus)),
 tc AS (SELECT doc, term, count(*)::BIGINT AS cnt FROM tokens GROUP BY doc, term),
 cl AS (SELECT doc, count(*)::BIGINT AS n_labels, count(DISTINCT lower(trim(topic)))::BIGINT AS n_topics,
-  arg_min(lower(trim(topic)), (-epoch_us(labeled_at), lower(trim(topic)) IS NULL, lower(trim(topic)))) AS topic,
-  arg_min(labeled_at, (-epoch_us(labeled_at), lower(trim(topic)) IS NULL, lower(trim(topic)))) AS labeled_at
+  arg_min_null(lower(trim(topic)), (-epoch_us(labeled_at), lower(trim(topic)) IS NULL, lower(trim(topic)))) AS topic,
+  arg_min_null(labeled_at, (-epoch_us(labeled_at), lower(trim(topic)) IS NULL, lower(trim(topic)))) AS labeled_at
   FROM doc_topics GROUP BY doc)
 SELECT topic, rank::INTEGER AS rank, term, cnt, n_docs FROM (
   SELECT topic, term, sum(cnt)::BIGINT AS cnt, count(*)::BIGINT AS n_docs, row_number() OVER (PARTITION BY topic ORDER BY sum(cnt) DESC, term) AS rank
