@@ -73,7 +73,7 @@ def first_seen_terms_stream(lines: DataFrame) -> DataFrame:
 def _keyed_version_counts(lines: DataFrame, key: F.Column) -> DataFrame:
     """Running (doc, version, key, cnt); every line also counts under a null key so its version is known."""
     distinct = distinct_line_stream(lines)
-    tokens = distinct.select("doc", "version", F.explode(F.array_union(
+    tokens = distinct.select("doc", "version", F.explode(F.concat(
         F.array(F.lit(None).cast("string")),
         F.transform(raw_token_array("text"), lambda t: F.lower(t)))).alias("term"))
     return tokens.select("doc", "version", key.alias("key")).groupBy("doc", "version", "key").agg(
