@@ -17,6 +17,7 @@ from termtally.plans import (
     approx,
     counts,
     feeds,
+    models,
     parameters,
     reports,
     similarity,
@@ -105,6 +106,10 @@ JOBS = {
         "approx_top_terms": approx.approx_top_terms,
         "approx_document_frequency": approx.approx_document_frequency,
         "approx_doc_length_quantiles": approx.approx_doc_length_quantiles,
+    "document_kmeans": models.document_kmeans,
+    "topic_classifier": models.topic_classifier,
+    "near_duplicate_documents": models.near_duplicate_documents,
+    "lda_topics": models.lda_topics,
 }
 
 # Order of report lines for jobs whose result is a text report.
