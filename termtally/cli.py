@@ -110,6 +110,7 @@ JOBS = {
     "topic_classifier": models.topic_classifier,
     "near_duplicate_documents": models.near_duplicate_documents,
     "lda_topics": models.lda_topics,
+    "similar_documents": models.similar_documents,
 }
 
 # Order of report lines for jobs whose result is a text report.
