@@ -39,13 +39,8 @@ def write_daily_term_counts(counts: DataFrame, path: str) -> None:
     partitions are staged and moved into place when the job commits, so a
     stopped run leaves no partial or doubled day.
     """
-    spark = counts.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        counts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("day").parquet(path)
 
 
 def daily_prefix_trends(spark: SparkSession, tables_dir: str, prefix: str = "ex") -> DataFrame:

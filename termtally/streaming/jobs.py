@@ -134,3 +134,66 @@ def run_to_table(stream: DataFrame, output_path: str, checkpoint: str,
     if wait:
         query.awaitTermination()
     return query
+
+
+def run_late_line_quarantine(lines: DataFrame, output_dir: str, checkpoint: str, delay_hours: int = 24,
+                             available_now: bool = True, wait: bool = True):
+    """Split a line stream into on-time lines, counted per hour, and late lines, quarantined.
+
+    The event-time watermark before micro-batch b is the latest writing time
+    seen in batches before b minus ``delay_hours``; a line written before it
+    is late.  Each batch writes three small tables under ``output_dir``,
+    partitioned by batch id and replaced on replay, so a restart never
+    doubles a batch: ``quarantine`` (the late lines), ``on_time`` (hourly
+    counts of on-time lines) and ``progress`` (the batch's latest writing
+    time, from which later watermarks are derived).
+    """
+    spark = lines.sparkSession
+    delay_micros = delay_hours * 3_600_000_000
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        progress_path = f"{output_dir}/progress"
+        try:
+            earlier = batch.sparkSession.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
+            mark = earlier.select(F.max("max_written")).first()[0]
+        except Exception:
+            mark = None
+        if mark is None:
+            late_flag = F.lit(False)
+        else:
+            late_flag = F.unix_micros("written_at") < F.lit(
+                int(mark.timestamp() * 1_000_000) if hasattr(mark, "timestamp") else mark) - delay_micros
+        flagged = batch.withColumn("_late", late_flag).withColumn("batch_id", F.lit(batch_id)).cache()
+        try:
+            flagged.where("_late").select("doc", "version", "line_no", "written_at", "ingested_at", "batch_id",
+                                          F.lit("late").alias("reason")) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{output_dir}/quarantine")
+            flagged.where(~F.col("_late")).groupBy(F.window("written_at", "1 hour").start.alias("window_start"),
+                                                   "batch_id").agg(F.count(F.lit(1)).alias("n_lines")) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{output_dir}/on_time")
+            flagged.groupBy("batch_id").agg(F.max("written_at").alias("max_written")) \
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(progress_path)
+        finally:
+            flagged.unpersist()
+
+    writer = distinct_line_stream(lines).writeStream.outputMode("append") \
+        .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if wait:
+        query.awaitTermination()
+    return query
+
+
+def late_line_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(window_start, n_on_time, n_quarantined): per writing hour, lines counted and lines set aside."""
+    on_time = spark.read.parquet(f"{output_dir}/on_time").groupBy("window_start").agg(
+        F.sum("n_lines").cast("bigint").alias("n_on_time"))
+    try:
+        late = spark.read.parquet(f"{output_dir}/quarantine").groupBy(
+            F.window("written_at", "1 hour").start.alias("window_start")).agg(F.count(F.lit(1)).alias("n_quarantined"))
+    except Exception:
+        late = spark.createDataFrame([], "window_start timestamp, n_quarantined bigint")
+    both = on_time.join(late, "window_start", "full")
+    return both.select("window_start", F.coalesce("n_on_time", F.lit(0)).cast("bigint").alias("n_on_time"),
+                       F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"))
