@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from termtally.operators import counts as cnt_ops
 from termtally.operators import ranking
-from termtally.operators.vectors import vector_from_slots
 from termtally.plans.common import all_documents, current_tokens
 from termtally.sources.tables import read_table
 

@@ -26,9 +26,11 @@ TABLE_SCHEMAS: dict[str, str] = {
     "prefix_requests": "request_id bigint, prefix string, min_length int, requested_at timestamp",
 }
 
-# Tables whose text is tokenised; a scan of fewer splits than the cluster has
-# cores is spread out before tokenising (see ``read_table``).
-_TEXT_TABLES = {"doc_lines"}
+# Tables whose text is tokenised, with the key they are spread on when a scan
+# has fewer splits than the cluster has cores (see ``read_table``).  Spreading
+# on the full line key lets the later copy-dropping aggregate, which groups by
+# that key, reuse the partitioning instead of shuffling the text again.
+_TEXT_TABLES = {"doc_lines": ["doc", "version", "line_no"]}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -76,5 +78,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = F
     if spread and name in _TEXT_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, *_TEXT_TABLES[name])
     return df
