@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termtally.session import ensure_checkpoint_dir
 
 from termtally.functions.lists import ranked_list
+from termtally.operators.joins import bounded_broadcast
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -60,7 +61,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
                                                       F.min("_local").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = with_id.join(F.broadcast(stats.select("_part", *group_cols, "_before", "_first")),
+    joined = with_id.join(bounded_broadcast(stats.select("_part", *group_cols, "_before", "_first")),
                           ["_part", *group_cols])
     ranked = joined.withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint"))
     return ranked.drop("_rid", "_part", "_local", "_before", "_first")

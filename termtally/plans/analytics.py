@@ -12,6 +12,7 @@ from termtally.functions.text import token_array
 from termtally.operators import counts as cnt_ops
 from termtally.operators import ranking
 from termtally.operators.corpus import keep_empty_documents
+from termtally.operators.joins import bounded_broadcast
 from termtally.operators.tokens import filter_vocabulary, vocabulary_slot
 from termtally.plans.common import all_documents, current_corpus, current_tokens
 from termtally.sources.tables import read_table
@@ -213,7 +214,7 @@ def content_top_terms(spark: SparkSession, tables_dir: str, stop_list_id: int =
     stop = read_table(spark, tables_dir, "vocab_lists").where(
         (F.col("list_id") == stop_list_id) & F.col("term").isNotNull()).select("term")
     totals = cnt_ops.term_counts(current_tokens(spark, tables_dir), keys=())
-    content = totals.join(F.broadcast(stop), "term", "left_anti")
+    content = totals.join(bounded_broadcast(stop), "term", "left_anti")
     return ranking.top_k(content, ranking.by_count(), k).select("rank", "term", "cnt")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators import counts as cnt_ops
 from termtally.operators import ranking
+from termtally.operators.joins import bounded_broadcast
 from termtally.plans.common import all_documents, current_tokens
 from termtally.sources.tables import read_table
 
@@ -83,7 +84,7 @@ def multi_prefix_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     totals = cnt_ops.term_counts(current_tokens(spark, tables_dir), keys=())
     prefixes = totals.select("term", "cnt", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("term")), lambda n: F.substring("term", 1, n))).alias("prefix"))
-    matched = prefixes.join(F.broadcast(requests), "prefix").where(F.length("term") >= F.col("min_length"))
+    matched = prefixes.join(bounded_broadcast(requests), "prefix").where(F.length("term") >= F.col("min_length"))
     ranked = ranking.global_row_number(matched.select("request_id", "term", "cnt"), ranking.by_count(),
                                        name="rank", group_cols=["request_id"])
     return ranked.select("request_id", "term", "cnt", "rank")
@@ -99,7 +100,7 @@ def vocab_bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     entries = valid_vocab_entries(read_table(spark, tables_dir, "vocab_lists"))
     tokens = current_tokens(spark, tables_dir)
-    hits = tokens.join(F.broadcast(entries.select("term", "list_id", "pos")), "term")
+    hits = tokens.join(bounded_broadcast(entries.select("term", "list_id", "pos")), "term")
     slots = hits.groupBy("list_id", "doc", "pos").agg(F.count(F.lit(1)).alias("cnt"))
     per_pair = slots.groupBy("list_id", "doc").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "cnt"))).alias("_slots"))

@@ -119,3 +119,19 @@ def test_bad_prefixes_raise(prefix):
 def test_empty_prefix_keeps_every_token(spark):
     df = spark.createDataFrame([("d", 1, 1, "a bb ccc")], LINES)
     assert filter_prefix(tokenize(df), "").count() == 3
+
+
+def test_broadcast_hint_only_under_the_row_bound(spark):
+    from termtally.operators.joins import bounded_broadcast
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(right):
+        joined = big.join(right, "k")
+        return joined, joined._jdf.queryExecution().optimizedPlan().toString()
+
+    joined, text = plan(bounded_broadcast(small, max_rows=5))
+    assert "broadcast" in text.lower() and joined.count() == 5
+    joined, text = plan(bounded_broadcast(small, max_rows=4))
+    assert "broadcast" not in text.lower() and joined.count() == 5
