@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,24 +98,6 @@ def bigram_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5
     return scored.select("first", "second", F.col("cnt").cast("bigint").alias("cnt"), pmi.alias("pmi"))
 
 
-def _cooccurrence_partials(batches, size: int):
-    """Per task: sum of outer products of documents' 0/1 word-presence vectors."""
-    import numpy as np
-
-    total = np.zeros((size, size), dtype=np.int64)
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        x = np.zeros((len(pdf), size), dtype=np.int64)
-        for row, slots in enumerate(pdf["slots"]):
-            x[row, np.asarray(slots, dtype=np.int64)] = 1
-        total += x.T @ x
-    a, b = np.triu_indices(size, k=1)
-    keep = total[a, b] > 0
-    yield pd.DataFrame({"pos_a": a[keep].astype("int32"), "pos_b": b[keep].astype("int32"),
-                        "n_docs": total[a, b][keep].astype("int64")})
-
-
 def vocab_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(pos_a, pos_b, term_a, term_b, n_docs): documents containing both of two vocabulary words.
 
@@ -126,10 +107,29 @@ def vocab_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     document.
     """
     size = len(DEFAULT_VOCABULARY)
+
+    def partials(batches):
+        # Defined here so Spark ships it by value: the Python workers need no
+        # copy of this package on their import path.
+        import numpy as np
+        import pandas as pd
+
+        total = np.zeros((size, size), dtype=np.int64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.zeros((len(pdf), size), dtype=np.int64)
+            for row, doc_slots in enumerate(pdf["slots"]):
+                x[row, np.asarray(doc_slots, dtype=np.int64)] = 1
+            total += x.T @ x
+        a, b = np.triu_indices(size, k=1)
+        keep = total[a, b] > 0
+        yield pd.DataFrame({"pos_a": a[keep].astype("int32"), "pos_b": b[keep].astype("int32"),
+                            "n_docs": total[a, b][keep].astype("int64")})
+
     slots = filter_vocabulary(current_tokens(spark, tables_dir)).groupBy("doc").agg(
         F.collect_set("pos").alias("slots"))
-    partial = slots.select("slots").mapInPandas(lambda it: _cooccurrence_partials(it, size),
-                                                "pos_a int, pos_b int, n_docs bigint")
+    partial = slots.select("slots").mapInPandas(partials, "pos_a int, pos_b int, n_docs bigint")
     summed = partial.groupBy("pos_a", "pos_b").agg(F.sum("n_docs").cast("bigint").alias("n_docs"))
     words = F.array(*[F.lit(w) for w in DEFAULT_VOCABULARY])
     return summed.select("pos_a", "pos_b", F.element_at(words, F.col("pos_a") + 1).alias("term_a"),
