@@ -32,14 +32,18 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy("doc").agg(F.max("version").alias("version"))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Distinct lines of each document's highest version (the current corpus).
 
-    The version table holds one row per document; adaptive execution
-    broadcasts it when it is small and otherwise uses a sort-merge semi join,
-    splitting the partitions of very large documents.
+    ``versions`` is the (doc, version) table of highest versions when the
+    caller has it from a cheaper read (default: computed from ``lines``).
+    It holds one row per document; adaptive execution broadcasts it when it
+    is small and otherwise uses a sort-merge semi join, splitting the
+    partitions of very large documents.
     """
-    return distinct_lines(lines).join(latest_versions(lines), ["doc", "version"], "left_semi")
+    if versions is None:
+        versions = latest_versions(lines)
+    return distinct_lines(lines).join(versions.select("doc", "version"), ["doc", "version"], "left_semi")
 
 
 def lines_as_of(lines: DataFrame, cutoff: str) -> DataFrame:

@@ -21,11 +21,15 @@ from termtally.vocabulary import DEFAULT_VOCABULARY, validate_vocabulary
 
 def slot_counts(tokens: DataFrame, vocabulary: Sequence[str] = DEFAULT_VOCABULARY,
                 doc_col: str = "doc") -> DataFrame:
-    """(doc, pos, cnt): occurrences of each vocabulary slot per document."""
+    """(doc, pos, cnt): occurrences of each vocabulary slot per document.
+
+    Tokens are kept by a hashed set test and counted per (doc, term); the slot
+    lookup then runs once per counted pair instead of once per token.
+    """
     vocab = validate_vocabulary(vocabulary)
-    slotted = tokens.select(doc_col, vocabulary_slot("term", vocab).cast("int").alias("pos"))
-    return slotted.where(F.col("pos").isNotNull()).groupBy(doc_col, "pos").agg(
+    counted = tokens.where(F.col("term").isin(list(vocab))).groupBy(doc_col, "term").agg(
         F.count(F.lit(1)).alias("cnt"))
+    return counted.select(doc_col, vocabulary_slot("term", vocab).cast("int").alias("pos"), "cnt")
 
 
 def vector_from_slots(slot_map: str, size: int) -> F.Column:

@@ -13,7 +13,7 @@ from termtally.operators import ranking
 from termtally.operators.corpus import keep_empty_documents
 from termtally.operators.joins import bounded_broadcast
 from termtally.operators.tokens import filter_vocabulary, vocabulary_slot
-from termtally.plans.common import all_documents, current_corpus, current_tokens
+from termtally.plans.common import all_documents, current_corpus, current_tokens, documents_with_tokens
 from termtally.sources.tables import read_table
 from termtally.vocabulary import DEFAULT_VOCABULARY, validate_words
 
@@ -192,7 +192,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = cnt_ops.term_counts(current_tokens(spark, tables_dir))
     doc_len = counts.groupBy("doc").agg(F.sum("cnt").alias("_len"))
     n_docs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    n_total = doc_len.select(F.count(F.lit(1))).scalar()
+    n_total = documents_with_tokens(spark, tables_dir)
     weighted = counts.join(doc_len, "doc").join(n_docs, "term")
     tf = F.col("cnt") / F.col("_len")
     idf = F.log(n_total.cast("double") / F.col("_df"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators import counts as cnt_ops
 from termtally.operators.tokens import tokenize
-from termtally.plans.common import current_corpus, current_tokens
+from termtally.plans.common import current_corpus, current_tokens, documents_with_tokens
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -38,7 +38,7 @@ def approx_document_frequency(spark: SparkSession, tables_dir: str, share: float
     """(term, est_docs): document frequency of every term found in at least ``share`` of documents."""
     counts = cnt_ops.term_counts(current_tokens(spark, tables_dir))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("est_docs"))
-    n_docs = counts.select(F.count_distinct("doc")).scalar()
+    n_docs = documents_with_tokens(spark, tables_dir)
     return df.where(F.col("est_docs") >= F.lit(share) * n_docs)
 
 

@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termtally.operators.corpus import current_lines, document_keys
+from termtally.operators.corpus import current_lines, document_keys, latest_versions
+from termtally.functions.text import TOKEN_PATTERN
 from termtally.operators.tokens import tokenize
 from termtally.sources.tables import read_table
 
 
-def lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    return read_table(spark, tables_dir, "doc_lines", strict=strict)
+def lines(spark: SparkSession, tables_dir: str, strict: bool = False, spread: bool = True) -> DataFrame:
+    """The delivered lines.
+
+    ``spread=False`` suits reads that never touch the text (versions,
+    document keys): they aggregate right after the scan, so spreading a small
+    file first would only add a shuffle.
+    """
+    return read_table(spark, tables_dir, "doc_lines", strict=strict, spread=spread)
+
+
+def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc, version): each document's highest delivered version."""
+    return latest_versions(lines(spark, tables_dir, spread=False))
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +34,7 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines of each document's highest version."""
-    return current_lines(lines(spark, tables_dir))
+    return current_lines(lines(spark, tables_dir), versions=latest(spark, tables_dir))
 
 
 def current_tokens(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("doc",),
@@ -32,4 +45,19 @@ def current_tokens(spark: SparkSession, tables_dir: str, keep: Sequence[str] = (
 
 def all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document in the delivered lines or the file listing."""
-    return document_keys(lines(spark, tables_dir), manifest(spark, tables_dir))
+    return document_keys(lines(spark, tables_dir, spread=False), manifest(spark, tables_dir))
+
+
+def documents_with_tokens(spark: SparkSession, tables_dir: str) -> Column:
+    """Number of documents whose current text holds at least one token, as a scalar subquery.
+
+    A line holds a token exactly when it has an ASCII letter or digit, so the
+    count needs neither tokenising nor dropping re-delivered copies: it reads
+    (doc, version, text), keeps matching lines of current versions and counts
+    their distinct documents.  The result is a lazy Column; nothing runs until
+    the query using it does.
+    """
+    text = lines(spark, tables_dir, spread=False).select("doc", "version", "text")
+    matching = text.where(F.col("text").rlike(TOKEN_PATTERN))
+    current = matching.join(latest(spark, tables_dir), ["doc", "version"], "left_semi")
+    return current.select(F.count_distinct("doc")).scalar()
