@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -29,8 +30,9 @@ from termtally.llm.frames import map_batches, utf8
 #: How a text is cut before merging; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Compiled states, and encoded pieces of at most CACHED_CHARS characters, that a
-#: task keeps; beyond that it forgets them and compiles anew.  Results don't change.
+#: Compiled states, and encoded pieces of at most CACHED_CHARS characters, that a worker
+#: process keeps.  Beyond these it compiles states anew and encodes further pieces each
+#: time; results don't change.
 MAX_STATES = 300_000
 MAX_PIECES = 600_000
 CACHED_CHARS = 64
@@ -139,11 +141,10 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        packed = array("I", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= CACHED_CHARS:
-            if len(self) >= MAX_PIECES:
-                self.clear()
-            self[piece] = packed
+            if len(self) < MAX_PIECES:  # later pieces are rare ones
+                self[piece] = packed
         return packed
 
 
@@ -166,10 +167,12 @@ def encode_texts(df: DataFrame, ranks: bytes, text: str = "text", keep: tuple[st
     ``ranks`` is the content of a rank file.  Null and empty texts have no ids;
     every input row gives one row, in tasks that read the input's own partitions.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)  # of one vocabulary's size
+    shared = df.sparkSession.sparkContext.broadcast({"ranks": ranks})  # of one vocabulary's size
 
     def work(batches: Iterator[pa.RecordBatch]):
-        pieces, cut = Pieces(MergeTransducer(read_ranks(shared.value))), regex.compile(pattern).findall
+        here = shared.value  # one object for all tasks of a worker process, which go on with what is compiled so far
+        pieces = here["pieces"] = here.get("pieces") or Pieces(MergeTransducer(read_ranks(here["ranks"])))
+        cut = regex.compile(pattern).findall
         for batch in batches:
             texts = (data.decode("utf-8", "replace") for data in batch["_text"].to_pylist())
             yield {name: batch[name] for name in keep} | {
