@@ -8,8 +8,10 @@ dot product), so that no limit is used up early.  Where none fits, one is cut.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 from termtally.llm.frames import map_batches, utf8
 
-MAX_WORDS = 400_000  # that a task remembers the ids of
+MAX_WORDS = 800_000  # that a worker process remembers the ids of
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,17 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        normalizer = self.tokenizer.normalizer
+        self.any_case = bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+
+    def encode(self, data: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, (data.lower() if self.any_case else data).split()))
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = packed
+        packed = array("I", ids).tobytes()
+        if len(self) < MAX_WORDS:  # later words are rare ones
+            self[word] = packed
         return packed
 
 
@@ -54,13 +60,15 @@ def token_ids(df: DataFrame, tokenizer: str, end_id: int, text: str = "text", ke
 
     ``tokenizer`` is the content of a tokenizer file.  Null texts count as empty.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # of one vocabulary's size
+    shared = df.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})  # of one vocabulary's size
 
     def work(batches: Iterator[pa.RecordBatch]):
-        words, end = WordIds(shared.value), np.array([end_id], "<u4").tobytes()
+        here = shared.value  # one object for all tasks of a worker process, which go on with the words known so far
+        words = here["words"] = here.get("words") or WordIds(here["tokenizer"])
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             yield {c: batch[c] for c in keep} | {
-                "ids": [b"".join(map(words.__getitem__, data.split())) + end for data in batch["_text"].to_pylist()]}
+                "ids": [words.encode(data) + end for data in batch["_text"].to_pylist()]}
 
     kept = df.select(*keep, utf8(text).alias("_text"))
     return map_batches(kept, ", ".join([*(f"`{c}` {t}" for c, t in kept.dtypes[:-1]), "ids binary"]), work)
