@@ -29,7 +29,7 @@ CLUSTERS = 32
 #: The most frequent words, which exchange clustering gives classes.
 CLUSTERED_WORDS = 1 << 15
 #: The most frequent words, whose counts each task looks up by itself; counts of others come by a join.
-NEAR_WORDS = 1 << 19
+NEAR_WORDS = 1 << 18
 ROUNDS = 4
 #: Weight of the shorter history when class transitions are smoothed.
 BACKOFF = 20.0
@@ -97,7 +97,7 @@ def neighbours(texts: DataFrame, words: list[bytes], classes: np.ndarray) -> np.
         return parts[["first"]].head(1).assign(n=[total.tobytes()])
 
     parts = map_batches(texts, "first long, gaps binary, n binary", work)
-    sums = parts.groupBy("first").applyInPandas(add, "first long, n binary").toPandas()
+    sums = parts.groupBy("first").applyInPandas(add, "first long, n binary").toArrow().to_pandas()
     out = np.zeros(-(-len(words) // block) * block * width)
     for first, n in zip(sums["first"], sums["n"]):
         out[first:first + block * width] = np.frombuffer(n, "<i8")
@@ -144,7 +144,7 @@ def follow(texts: DataFrame, words: list[bytes], classes: np.ndarray, size: int)
             total += np.bincount(scored(histories(classes[stream], size), starts), minlength=len(total))
         yield {"history": np.flatnonzero(total), "n": total[total > 0]}
 
-    rows = map_batches(texts, "history int, n long", work).groupBy("history").agg(F.sum("n").alias("n")).toPandas()
+    rows = map_batches(texts, "history int, n long", work).groupBy("history").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(size ** 3)
     out[rows["history"]] = rows["n"]
     return out.reshape((size,) * 3)
@@ -177,9 +177,14 @@ def train(texts: DataFrame, clusters: int = CLUSTERS, clustered_words: int = CLU
     sizes = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
                        F.count_if(F.col("n") == 2).alias("twice")).first()
     tokens = sizes["tokens"] or 0
-    near = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(near_words).toPandas()
+    # Words from the least count on that at most near_words words have; no task needs to sort them.
+    frequent = counts.groupBy(F.least("n", F.lit(1 << 20)).alias("n")).count().toArrow().to_pandas().sort_values("n", ascending=False)
+    enough = frequent["n"][frequent["count"].cumsum() <= near_words]
+    near = counts.where((F.col("word") != END) & (F.col("n") >= int(enough.min()))).toArrow() if len(enough) else None
     ends = (counts.where(F.col("word") == END).first() or {"n": 0})["n"]
-    words, n = [END, *map(bytes, near["word"])], np.array([ends, *near["n"]], np.int64)
+    ranked = sorted(zip(near["n"].to_pylist(), near["word"].to_pylist()), key=lambda x: (-x[0], x[1])) if near else []
+    words, n = [END, *(w for _, w in ranked)], np.array([ends, *(c for c, _ in ranked)], np.int64)
+    del near, ranked
 
     # At first the most frequent words have clusters of their own, so that neighbours tell words apart.
     other, end, top = clusters, clusters + 1, words[:clustered_words + 1]
