@@ -43,13 +43,17 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         normalizer = self.tokenizer.normalizer
         self.any_case = bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        cut = self.tokenizer.pre_tokenizer
+        self.marks = frozenset(m for m in b",.;:!?" if cut and len(cut.pre_tokenize_str("a" + chr(m))) == 2)
 
     def encode(self, data: bytes) -> bytes:
         return b"".join(map(self.__getitem__, (data.lower() if self.any_case else data).split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
+        if word[-1] in self.marks and word[-2:-1].isalpha():  # a mark after a letter is always cut off
+            packed = self[word[:-1]] + self[word[-1:]]
+        else:
+            packed = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
         if len(self) < MAX_WORDS:  # later words are rare ones
             self[word] = packed
         return packed

@@ -69,7 +69,7 @@ def agreement(prints: DataFrame) -> np.ndarray:
             total += np.append((bits.T @ bits).ravel(), len(bits))
         yield {"at": np.arange(len(total)), "n": total}
 
-    rows = map_batches(prints, "at int, n double", work).groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    rows = map_batches(prints, "at int, n double", work).groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     return rows.sort_values("at")["n"].to_numpy() if len(rows) else np.zeros(BITS * BITS + 1)
 
 

@@ -169,7 +169,7 @@ def train(df: DataFrame, labels: DataFrame, text: str = "text", id_column: str =
     chi2 = (n * F.pow(F.col("toxic") * (clean - F.col("clean")) - F.col("clean") * (toxic - F.col("toxic")), F.lit(2))
             / F.nullif(with_term * (n - with_term) * clean * toxic, F.lit(0.0)))
     selected = (found.where(F.col("term") != b"").withColumn("chi2", chi2).where(F.col("chi2") >= MIN_CHI2)
-                .orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).toPandas())
+                .orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).toArrow().to_pandas())
     weights = {bytes(t): float(np.log((n + 1) / (c + x + 1)) + 1)
                for t, c, x in zip(selected["term"], selected["clean"], selected["toxic"])}
     model = Neighbours(weights, share=toxic / n)

@@ -222,7 +222,7 @@ def find_links(nodes: DataFrame, found: np.ndarray, overlap: int, least: float)
 
 def recall(nodes: DataFrame, links: DataFrame, least: float, queries: int = AUDITED) -> float:
     """Share of the links of some nodes, found by comparing them with all nodes, that ``links`` has too."""
-    chosen = nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(queries).select("node", "vector").toPandas()
+    chosen = nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(queries).select("node", "vector").toArrow().to_pandas()
     ids, rows = chosen["node"].tolist(), unit(list(map(bytes, chosen["vector"])))
 
     def work(batches: Iterator[pa.RecordBatch]):
