@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from termtally.llm.frames import map_batches, utf8
 
-MAX_WORDS = 800_000  # that a worker process remembers the ids of
+MAX_WORDS = 1_000_000  # that a worker process remembers the ids of
 
 
 @dataclass(frozen=True)
@@ -59,25 +59,6 @@ class WordIds(dict):
         return packed
 
 
-def token_ids(df: DataFrame, tokenizer: str, end_id: int, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and ``ids``: each whole text's ids as packed little-endian 32-bit integers, then ``end_id``.
-
-    ``tokenizer`` is the content of a tokenizer file.  Null texts count as empty.
-    """
-    shared = df.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})  # of one vocabulary's size
-
-    def work(batches: Iterator[pa.RecordBatch]):
-        here = shared.value  # one object for all tasks of a worker process, which go on with the words known so far
-        words = here["words"] = here.get("words") or WordIds(here["tokenizer"])
-        end = array("I", [end_id]).tobytes()
-        for batch in batches:
-            yield {c: batch[c] for c in keep} | {
-                "ids": [words.encode(data) + end for data in batch["_text"].to_pylist()]}
-
-    kept = df.select(*keep, utf8(text).alias("_text"))
-    return map_batches(kept, ", ".join([*(f"`{c}` {t}" for c, t in kept.dtypes[:-1]), "ids binary"]), work)
-
-
 class Packer:
     """Packs examples that arrive one after another, holding few of them at a time."""
 
@@ -132,35 +113,58 @@ class Packer:
         return placed
 
 
+_PIECES = "start long, length long, piece binary, doc_tokens long, sequence_id long, offset long"
+
+
+def _pieces(examples: Iterator[tuple[list[bytes], list[int], list[tuple]]], keep: tuple[str, ...], limits: Limits,
+            waiting: int) -> Iterator[dict[str, list]]:
+    """Pack a task's examples, given in groups of packed ids, silent tokens and values of the ``keep`` columns."""
+    packer = Packer(limits, TaskContext.get().partitionId() << 40)
+
+    def placed(last: bool) -> Iterator[dict[str, list]]:
+        for sequence in packer.sequences(last):
+            rows = [(*values, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, number, offset)
+                    for (ids, values), start, length, number, offset in sequence]
+            yield dict(zip((*keep, "start", "length", "piece", "doc_tokens", "sequence_id", "offset"), map(list, zip(*rows))))
+
+    for ids, quiet, values in examples:
+        packer.add(list(zip(ids, values)), [len(x) // 4 for x in ids], quiet)
+        if len(packer.items) >= waiting:
+            yield from placed(False)
+    yield from placed(True)
+
+
 def pack(df: DataFrame, limits: Limits = Limits(), ids: str = "ids", keep: tuple[str, ...] = ("doc_id",),
          quiet: str | None = None, waiting: int = 2048) -> DataFrame:
     """Pieces of all examples: ``keep``, start, length, piece (packed ids), doc_tokens, sequence_id, offset.
 
-    Each task packs the rows of its partition, about ``waiting`` at a time.  The
-    optional column ``quiet`` says how many tokens at an example's start bear no
-    loss, such as a prompt's.  Rows without ids give no piece.
+    ``ids`` holds token ids as packed little-endian 32-bit integers.  Each task
+    packs the rows of its partition, about ``waiting`` at a time.  The optional
+    column ``quiet`` says how many tokens at an example's start bear no loss, such
+    as a prompt's.  Rows without ids give no piece.
     """
     def work(batches: Iterator[pa.RecordBatch]):
-        packer = Packer(limits, TaskContext.get().partitionId() << 40)
-
-        def pieces(last: bool):
-            for placed in packer.sequences(last):
-                out = {c: [] for c in (*keep, "start", "length", "piece", "doc_tokens", "sequence_id", "offset")}
-                for (packed, *values), start, length, sequence, offset in placed:
-                    row = (*values, start, length, packed[4 * start:4 * (start + length)], len(packed) // 4, sequence, offset)
-                    for column, value in zip(out.values(), row):
-                        column.append(value)
-                yield out
-
-        for batch in batches:
-            packed = [x or b"" for x in batch["_ids"].to_pylist()]
-            silent = [x or 0 for x in batch["_quiet"].to_pylist()]
-            rows = list(zip(packed, *(batch[c].to_pylist() for c in keep)))
-            packer.add(rows, [len(x) // 4 for x in packed], silent)
-            if len(packer.items) >= waiting:
-                yield from pieces(False)
-        yield from pieces(True)
+        yield from _pieces((([x or b"" for x in batch["_ids"].to_pylist()], [x or 0 for x in batch["_quiet"].to_pylist()],
+                             list(zip(*(batch[c].to_pylist() for c in keep)))) for batch in batches), keep, limits, waiting)
 
     kept = df.select(*keep, F.col(ids).alias("_ids"), (F.col(quiet) if quiet else F.lit(0)).cast("long").alias("_quiet"))
-    return map_batches(kept, ", ".join([*(f"`{c}` {t}" for c, t in kept.dtypes[:-2]), "start long, length long, piece binary, "
-                                        "doc_tokens long, sequence_id long, offset long"]), work)
+    return map_batches(kept, ", ".join([*(f"`{c}` {t}" for c, t in kept.dtypes[:-2]), _PIECES]), work)
+
+
+def pack_texts(df: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), text: str = "text",
+               keep: tuple[str, ...] = ("doc_id",), waiting: int = 2048) -> DataFrame:
+    """Like ``pack`` for whole texts, each followed by ``end_id``; all tokens bear loss.
+
+    ``tokenizer`` is the content of a tokenizer file.  Null texts count as empty.
+    """
+    shared = df.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})  # of one vocabulary's size
+
+    def work(batches: Iterator[pa.RecordBatch]):
+        here = shared.value  # one object for all tasks of a worker process, which go on with the words known so far
+        words = here["words"] = here.get("words") or WordIds(here["tokenizer"])
+        end = array("I", [end_id]).tobytes()
+        yield from _pieces((([words.encode(x) + end for x in batch["_text"].to_pylist()], [0] * batch.num_rows,
+                             list(zip(*(batch[c].to_pylist() for c in keep)))) for batch in batches), keep, limits, waiting)
+
+    kept = df.select(*keep, utf8(text).alias("_text"))
+    return map_batches(kept, ", ".join([*(f"`{c}` {t}" for c, t in kept.dtypes[:-1]), _PIECES]), work)

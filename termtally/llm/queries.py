@@ -59,9 +59,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    ids = packing.token_ids(table(spark, tables_dir, "documents"), tokenizer_file(WORD_BPE).decode(), DOCUMENT_END)
-    return packing.pack(ids).select("doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), "doc_tokens",
-                                    "sequence_id", "offset")
+    pieces = packing.pack_texts(table(spark, tables_dir, "documents"), tokenizer_file(WORD_BPE).decode(), DOCUMENT_END)
+    return pieces.select("doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
