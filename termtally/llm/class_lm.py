@@ -96,7 +96,7 @@ def neighbours(texts: DataFrame, words: list[bytes], classes: np.ndarray) -> np.
             total[np.cumsum(np.frombuffer(gaps, "<i4"))] += np.frombuffer(n, "<i8")
         return parts[["first"]].head(1).assign(n=[total.tobytes()])
 
-    parts = map_batches(texts, "first long, gaps binary, n binary", work)
+    parts = map_batches(texts, "first long, gaps binary, n binary", work, limit=4 << 20)
     sums = parts.groupBy("first").applyInPandas(add, "first long, n binary").toArrow().to_pandas()
     out = np.zeros(-(-len(words) // block) * block * width)
     for first, n in zip(sums["first"], sums["n"]):

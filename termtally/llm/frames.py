@@ -60,7 +60,7 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes, so that what is made of them stays small."""
     for batch in batches:
         rows = max(1, batch.num_rows * limit // max(batch.nbytes, 1))
@@ -69,16 +69,17 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> It
 
 
 def map_batches(df: DataFrame, schema: str,
-                work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, Any]]]) -> DataFrame:
+                work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, Any]]], limit: int = 1 << 20) -> DataFrame:
     """Run a generator over the Arrow batches of each partition.
 
-    ``work`` gets a partition's rows in small non-empty batches and yields dictionaries of
-    equally long columns, as lists, numpy arrays or Arrow arrays.
+    ``work`` gets a partition's rows in non-empty batches of about ``limit`` bytes
+    and yields dictionaries of equally long columns, as lists, numpy arrays or
+    Arrow arrays.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(small_batches(batches)):
+        for columns in work(small_batches(batches, limit)):
             arrays = [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
