@@ -84,6 +84,7 @@ JOBS = {
         "stored_counts_freshness": stored.stored_counts_freshness,
         "stored_counts_reconciliation": stored.stored_counts_reconciliation,
         "upsert_term_counts": stored.upsert_term_counts,
+        "merge_term_counts_in_place": stored.merge_term_counts_in_place,
         "bag_of_words_from_stored_counts": stored.bag_of_words_from_stored_counts,
         "prefix_distribution_from_stored_counts": stored.prefix_distribution_from_stored_counts,
         "validate_vocab_lists": parameters.validate_vocab_lists,

@@ -47,8 +47,11 @@ def current_lines(lines: DataFrame, versions: DataFrame | None = None) -> DataFr
 
 
 def lines_as_of(lines: DataFrame, cutoff: str) -> DataFrame:
-    """The lines that had arrived strictly before ``cutoff`` (a UTC timestamp string)."""
-    return lines.where(F.col("ingested_at") < F.to_timestamp(F.lit(cutoff)))
+    """The lines that had arrived strictly before ``cutoff``, a UTC timestamp string without an offset.
+
+    The session's time zone makes no difference.
+    """
+    return lines.where(F.col("ingested_at") < F.lit(f"{cutoff}+00:00").cast("timestamp"))
 
 
 def document_keys(lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from termtally.operators import ranking
 from termtally.operators.corpus import keep_empty_documents
 from termtally.operators.joins import bounded_broadcast
 from termtally.operators.tokens import filter_vocabulary, vocabulary_slot
-from termtally.plans.common import all_documents, current_corpus, current_tokens, documents_with_tokens
+from termtally.plans.common import all_documents, current_corpus, current_tokens
+from termtally.session import ensure_checkpoint_dir
 from termtally.sources.tables import read_table
 from termtally.vocabulary import DEFAULT_VOCABULARY, validate_words
 
@@ -187,12 +188,14 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc, term, cnt, tf, idf, tfidf): tf = cnt / document tokens, idf = ln(N / n_docs).
 
     N is the number of documents with tokens; no smoothing, so a term in
-    every document weighs 0.
+    every document weighs 0.  The counts are stored in the checkpoint folder
+    first, so the text is read and tokenised once for all that is made of them.
     """
-    counts = cnt_ops.term_counts(current_tokens(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    counts = cnt_ops.term_counts(current_tokens(spark, tables_dir)).checkpoint()
     doc_len = counts.groupBy("doc").agg(F.sum("cnt").alias("_len"))
     n_docs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    n_total = documents_with_tokens(spark, tables_dir)
+    n_total = doc_len.select(F.count(F.lit(1))).scalar()
     weighted = counts.join(doc_len, "doc").join(n_docs, "term")
     tf = F.col("cnt") / F.col("_len")
     idf = F.log(n_total.cast("double") / F.col("_df"))
