@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from termtally.llm.frames import map_batches, utf8
 
-MAX_WORDS = 700_000  # that a worker process remembers the ids of
+MAX_WORDS = 600_000  # that a worker process remembers the ids of
 
 
 @dataclass(frozen=True)
