@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 
 from termtally.llm.frames import map_batches, utf8
 
-MAX_WORDS = 600_000  # that a worker process remembers the ids of
+#: Words that a worker process remembers the ids of, as many as fit a dictionary of 2 ** 20 places.
+MAX_WORDS = 690_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,9 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         normalizer = self.tokenizer.normalizer
         self.any_case = bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
-        cut = self.tokenizer.pre_tokenizer
+        cut, plain = self.tokenizer.pre_tokenizer, ascii_lowercase
+        self.model = self.tokenizer.model  # takes words of these letters as they are, if nothing before it changes them
+        self.direct = bool(normalizer and cut) and normalizer.normalize_str(plain) == plain and len(cut.pre_tokenize_str(plain)) == 1
         self.marks = frozenset(m for m in b",.;:!?" if cut and len(cut.pre_tokenize_str("a" + chr(m))) == 2)
 
     def encode(self, data: bytes) -> bytes:
@@ -52,6 +55,8 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1] in self.marks and word[-2:-1].isalpha():  # a mark after a letter is always cut off
             packed = self[word[:-1]] + self[word[-1:]]
+        elif self.direct and word.isalpha() and word.islower():
+            packed = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
         else:
             packed = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
         if len(self) < MAX_WORDS:  # later words are rare ones
@@ -122,9 +127,9 @@ def _pieces(examples: Iterator[tuple[list[bytes], list[int], list[tuple]]], keep
     packer = Packer(limits, TaskContext.get().partitionId() << 40)
 
     def placed(last: bool) -> Iterator[dict[str, list]]:
-        for sequence in packer.sequences(last):
-            rows = [(*values, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, number, offset)
-                    for (ids, values), start, length, number, offset in sequence]
+        rows = [(*values, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, number, offset)
+                for sequence in packer.sequences(last) for (ids, values), start, length, number, offset in sequence]
+        if rows:
             yield dict(zip((*keep, "start", "length", "piece", "doc_tokens", "sequence_id", "offset"), map(list, zip(*rows))))
 
     for ids, quiet, values in examples:
