@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Compiled states, and encoded pieces of at most CACHED_CHARS characters, that a worker
 #: process keeps.  Beyond these it compiles states anew and encodes further pieces each
 #: time; results don't change.
-MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_STATES = 250_000
+MAX_PIECES = 500_000
 CACHED_CHARS = 64
 NEVER = 1 << 40  # a rank above all ranks
 
