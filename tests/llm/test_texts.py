@@ -214,6 +214,19 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert sorted(map(repr, (tuple(r) for r in cut if r["doc_id"] not in (1, 2, None)))) == sorted(repr(r) for r in rows if r[0] not in (1, 2, None))
 
 
+def test_exact_passages_are_found_behind_changed_ones(spark):
+    rows = []
+    for k in range(40):  # made-up texts: a passage with two words changed, then twice as it is
+        passage = words(55, 7000 + k)
+        changed = [*passage[:18], "other", *passage[19:36], "words", *passage[37:]]
+        rows += [(3 * k + i, " ".join(words(60, f"before {k} {i}") + p + words(60, f"after {k} {i}")))
+                 for i, p in enumerate((changed, passage, passage))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    exact = {r["doc_id"] for r in found if r["earlier_id"] == r["doc_id"] - 1 and r["doc_id"] % 3 == 2
+             and r["first_word"] <= 60 and r["first_word"] + r["n_words"] >= 115}
+    assert exact == {3 * k + 2 for k in range(40)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     ranks = tokenizer_file(BYTE_BPE_RANKS)
