@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm import byte_bpe, chunk_dedup, class_lm, packing, page_text, passages, simhash, toxicity, vector_graph
+from termtally.llm import byte_bpe, centroids, chunk_dedup, class_lm, packing, page_text, passages, simhash, toxicity, vector_graph, word_languages
 from termtally.llm.frames import table
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -76,3 +76,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's nearest of 16 centroids, with the spread of its cluster and a digest of the centroid."""
+    placed, clusters = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return placed.join(F.broadcast(clusters.select("cluster", "cluster_inertia", "inertia", digest)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, by a model that a quarter of them didn't train."""
+    docs, held_out = table(spark, tables_dir, "documents"), fold(4) == 2
+    found = word_languages.label_texts(docs, word_languages.learn(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
