@@ -1,16 +1,24 @@
-"""Command line: run one job over a folder of tables and write its result.
+"""Command line: run one job and write its result.
 
     python -m termtally.cli bag_of_words --tables /data/corpus --out /data/out/bow --format text
-    python -m termtally.cli term_counts --tables /data/corpus --out /data/out/tc --format parquet
+    python -m termtally.cli text_folder_reports --folder /data/texts --path /data/reports --prefix in --vocabulary words.txt
+    python -m termtally.cli merge_term_counts_in_place --tables /data/corpus --path /data/counts --out /data/changes
 
-``--format text`` writes report jobs (those with a ``line`` column) as text
-lines in report order; other formats write the DataFrame as is.  The default
-mode fails when the output exists; pass ``--mode overwrite`` to replace it.
+A job reads the tables in ``--tables``, or text files in ``--folder``.  Jobs that
+store something by themselves, such as count files, reports or quarantined lines,
+do so in ``--path``.  ``--out`` receives the job's result; ``--format text`` writes
+report jobs (those with a ``line`` column) as text lines in report order.  The
+default mode fails when the output exists; pass ``--mode overwrite`` to replace it.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from inspect import signature
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 from termtally.plans import (
     analytics,
@@ -22,6 +30,7 @@ from termtally.plans import (
     reports,
     similarity,
     stored,
+    text_folder,
     timeline,
     tokens,
     topics,
@@ -29,90 +38,7 @@ from termtally.plans import (
 from termtally.session import build_session
 from termtally.sources.reports import write_lines
 
-# Every job by name; each takes (spark, tables_dir) and returns a DataFrame.
-JOBS = {
-        "bag_of_words": reports.bag_of_words,
-        "prefix_distribution": reports.prefix_distribution,
-        "source_bag_of_words": reports.source_bag_of_words,
-        "source_prefix_distribution": reports.source_prefix_distribution,
-        "normalize_text": tokens.normalize_text,
-        "tokenize": tokens.tokenize,
-        "filter_min_length": tokens.filter_min_length,
-        "filter_prefix": tokens.filter_prefix,
-        "filter_vocabulary": tokens.filter_vocabulary,
-        "term_counts": counts.term_counts,
-        "corpus_totals": counts.corpus_totals,
-        "counts_with_total": counts.counts_with_total,
-        "sort_terms": counts.sort_terms,
-        "rank_document_terms": counts.rank_document_terms,
-        "rank_corpus_terms": counts.rank_corpus_terms,
-        "ranked_term_lists": counts.ranked_term_lists,
-        "document_frequency": counts.document_frequency,
-        "source_term_counts": counts.source_term_counts,
-        "zero_fill": counts.zero_fill,
-        "sparse_count_vectors": counts.sparse_count_vectors,
-        "inverted_index": counts.inverted_index,
-        "doc_token_stats": analytics.doc_token_stats,
-        "vocabulary_coverage": analytics.vocabulary_coverage,
-        "term_search": analytics.term_search,
-        "bigram_counts": analytics.bigram_counts,
-        "bigram_collocations": analytics.bigram_collocations,
-        "vocab_cooccurrence": analytics.vocab_cooccurrence,
-        "hapax_terms": analytics.hapax_terms,
-        "term_length_histogram": analytics.term_length_histogram,
-        "prefix_family_counts": analytics.prefix_family_counts,
-        "prefix_autocomplete": analytics.prefix_autocomplete,
-        "top_corpus_terms": analytics.top_corpus_terms,
-        "top_terms_per_doc": analytics.top_terms_per_doc,
-        "tf_idf": analytics.tf_idf,
-        "keyword_extraction": analytics.keyword_extraction,
-        "content_top_terms": analytics.content_top_terms,
-        "corpus_vocabulary_top100": analytics.corpus_vocabulary_top100,
-        "unused_vocabulary_words": analytics.unused_vocabulary_words,
-        "zipf_fit": analytics.zipf_fit,
-        "ingest_corpus": feeds.ingest_corpus,
-        "manifest_reconciliation": feeds.manifest_reconciliation,
-        "duplicate_delivery_report": feeds.duplicate_delivery_report,
-        "late_line_report": feeds.late_line_report,
-        "version_history": feeds.version_history,
-        "version_term_changes": feeds.version_term_changes,
-        "size_mismatch_report": feeds.size_mismatch_report,
-        "empty_documents": feeds.empty_documents,
-        "source_daily_volume": feeds.source_daily_volume,
-        "read_term_counts": stored.read_term_counts,
-        "write_term_counts": stored.write_term_counts,
-        "stored_counts_freshness": stored.stored_counts_freshness,
-        "stored_counts_reconciliation": stored.stored_counts_reconciliation,
-        "upsert_term_counts": stored.upsert_term_counts,
-        "merge_term_counts_in_place": stored.merge_term_counts_in_place,
-        "bag_of_words_from_stored_counts": stored.bag_of_words_from_stored_counts,
-        "prefix_distribution_from_stored_counts": stored.prefix_distribution_from_stored_counts,
-        "validate_vocab_lists": parameters.validate_vocab_lists,
-        "validate_prefix_requests": parameters.validate_prefix_requests,
-        "multi_prefix_distribution": parameters.multi_prefix_distribution,
-        "vocab_bag_of_words": parameters.vocab_bag_of_words,
-        "vocab_list_usage": parameters.vocab_list_usage,
-        "current_topic_labels": topics.current_topic_labels,
-        "annotator_agreement": topics.annotator_agreement,
-        "topic_term_profile": topics.topic_term_profile,
-        "corpus_as_of": timeline.corpus_as_of,
-        "daily_term_counts": timeline.daily_term_counts,
-        "daily_prefix_trends": timeline.daily_prefix_trends,
-        "rank_shift_between_months": timeline.rank_shift_between_months,
-        "term_bursts": timeline.term_bursts,
-        "combined_reports": reports.combined_reports,
-        "duplicate_vectors": similarity.duplicate_vectors,
-        "exact_duplicate_documents": similarity.exact_duplicate_documents,
-        "approx_distinct_terms": approx.approx_distinct_terms,
-        "approx_top_terms": approx.approx_top_terms,
-        "approx_document_frequency": approx.approx_document_frequency,
-        "approx_doc_length_quantiles": approx.approx_doc_length_quantiles,
-    "document_kmeans": models.document_kmeans,
-    "topic_classifier": models.topic_classifier,
-    "near_duplicate_documents": models.near_duplicate_documents,
-    "lda_topics": models.lda_topics,
-    "similar_documents": models.similar_documents,
-}
+MODULES = (analytics, approx, counts, feeds, models, parameters, reports, similarity, stored, text_folder, timeline, tokens, topics)
 
 # Order of report lines for jobs whose result is a text report.
 REPORT_ORDER = {
@@ -122,24 +48,59 @@ REPORT_ORDER = {
 }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the job modules that takes a session and a folder to read."""
+    found = {}
+    for module in MODULES:
+        for name, value in vars(module).items():
+            if callable(value) and getattr(value, "__module__", "") == module.__name__ and not name.startswith("_"):
+                if list(signature(value).parameters)[:2] in (["spark", "tables_dir"], ["spark", "folder"]):
+                    found[name] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
+    known = jobs()
     parser = argparse.ArgumentParser(prog="termtally")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("job", choices=sorted(known))
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding the <table>.parquet inputs")
+    source.add_argument("--folder", help="folder of text files")
+    parser.add_argument("--out", help="output folder for the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text", "json", "csv"])
     parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--path", help="where the job keeps what it stores by itself")
+    parser.add_argument("--prefix", help="count terms that start with this")
+    parser.add_argument("--vocabulary", help="text file with the vocabulary's words, in order")
+    parser.add_argument("--names", nargs="+", help="documents to read from the folder")
+    parser.add_argument("--days", nargs="+", help="days to count again")
     args = parser.parse_args(argv)
+
+    job = known[args.job]
+    accepted = signature(job).parameters
+    options = {name: getattr(args, name) for name in ("path", "prefix", "names", "days") if getattr(args, name) is not None}
+    if args.vocabulary:
+        options["vocabulary"] = Path(args.vocabulary).read_text().split()
+    if unknown := [name for name in options if name not in accepted]:
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
+    if ("folder" in accepted) != bool(args.folder):
+        parser.error(f"{args.job} reads {'--folder' if 'folder' in accepted else '--tables'}")
+    if not args.out and "path" not in options:
+        parser.error("name --out for the result, or --path for what the job stores")
+    if "mode" in accepted:
+        options["mode"] = args.mode
+
     spark = build_session(args.master, app_name=f"termtally-{args.job}")
-    df = JOBS[args.job](spark, args.tables)
+    df = job(spark, args.folder or args.tables, **options)
+    if not args.out:
+        return
     if args.format == "text":
         if "line" not in df.columns:
             raise SystemExit(f"{args.job} has no report line; use another format")
         write_lines(df, args.out, REPORT_ORDER.get(args.job, [df.columns[0]]), mode=args.mode)
     else:
         df.write.mode(args.mode).format(args.format).save(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":

@@ -26,14 +26,29 @@ def by_count() -> list[Column]:
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                 name: str = "rank") -> DataFrame:
-    """1-based row number inside each group (a window over each group).
-
-    Suited to groups whose rows are distinct terms of one document: their
-    number is bounded by the document's vocabulary, not its length, and the
-    window operator spills when a group is large.
+    """1-based row number inside each group, however large a group is.
+
+    Rows are range-partitioned on group and order, so a dominant group spans
+    several tasks.  Each of these numbers its own part of the group; only for
+    groups that cross a boundary are the rows of earlier parts added.  There
+    are fewer such parts than partitions, so their offsets are broadcast.
+    ``order`` must leave no ties.  The partitioned rows are checkpointed, since
+    range bounds are sampled anew on each reading.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(*[F.col(c).asc() for c in group_cols], *order) \
+        .withColumn("_part", F.spark_partition_id()).checkpoint()
+    own = Window.partitionBy(*group_cols, "_part")
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_before", F.sum("_n").over(earlier)).where(F.col("_before").isNotNull()) \
+        .select(*[F.col(c).alias(f"_{c}") for c in group_cols], F.col("_part").alias("_at"), "_before")
+    same = F.col("_part") == F.col("_at")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    ranked = placed.withColumn(name, F.row_number().over(own.orderBy(*order))).join(F.broadcast(offsets), same, "left")
+    total = (F.col(name) + F.coalesce("_before", F.lit(0))).cast("bigint")
+    return ranked.select(*df.columns, total.alias(name))
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",

@@ -54,6 +54,16 @@ def count_vectors(tokens: DataFrame, documents: DataFrame | None = None,
     return per_doc.select(doc_col, vector_from_slots("_slots", len(vocab)).alias("vector"))
 
 
+def vectors_from_counts(counts: DataFrame, documents: DataFrame,
+                        vocabulary: Sequence[str] = DEFAULT_VOCABULARY, doc_col: str = "doc") -> DataFrame:
+    """(doc, vector): like ``count_vectors`` for every document, but from its (doc, term, cnt) counts."""
+    vocab = validate_vocabulary(vocabulary)
+    slots = counts.select(doc_col, vocabulary_slot("term", vocab).alias("pos"), "cnt").where(F.col("pos").isNotNull())
+    per_doc = slots.groupBy(doc_col).agg(F.map_from_entries(F.collect_list(F.struct("pos", "cnt"))).alias("_slots"))
+    return left_join_null_safe(documents.select(doc_col), per_doc, doc_col).select(
+        doc_col, vector_from_slots("_slots", len(vocab)).alias("vector"))
+
+
 def sparse_count_vectors(tokens: DataFrame, documents: DataFrame | None = None,
                          vocabulary: Sequence[str] = DEFAULT_VOCABULARY, doc_col: str = "doc") -> DataFrame:
     """(doc, counts, n_nonzero): map from each vocabulary word present to its count."""

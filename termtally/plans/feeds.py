@@ -10,6 +10,8 @@ from termtally.operators import counts as cnt_ops
 from termtally.operators.corpus import distinct_lines, keep_empty_documents, latest_versions
 from termtally.operators.tokens import tokenize
 from termtally.plans.common import all_documents, current_corpus, lines, manifest
+from termtally.session import work_dir
+from termtally.sources.tables import TABLE_SCHEMAS
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -36,14 +38,16 @@ def write_ingested(clean: DataFrame, quarantine: DataFrame, clean_path: str, qua
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
-def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_corpus(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The clean current corpus: readable lines of each document's highest version.
 
     The table is read with its explicit schema and the stored schema is
-    checked first, so a type change fails the job.
+    checked first, so a type change fails the job.  ``path`` (default: a new
+    folder in the shared work folder) receives ``clean`` and ``quarantine``.
     """
-    clean, _ = ingest(lines(spark, tables_dir, strict=True))
-    return clean
+    target = (path or work_dir(spark, "ingested")).rstrip("/")
+    write_ingested(*ingest(lines(spark, tables_dir, strict=True)), f"{target}/clean", f"{target}/quarantine")
+    return spark.read.schema(TABLE_SCHEMAS["doc_lines"]).parquet(f"{target}/clean")
 
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

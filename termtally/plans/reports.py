@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.plans.common import all_documents, current_corpus, current_tokens
 from termtally.operators import reports as ops
 from termtally.operators.tokens import tokenize
+from termtally.session import ensure_checkpoint_dir, work_dir
+from termtally.sources.reports import write_bow_report, write_distribution_report
+from termtally.vocabulary import DEFAULT_VOCABULARY
 
 
-def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc, vector, line): default-vocabulary vector of every document, with its report line.
+def bag_of_words(spark: SparkSession, tables_dir: str, vocabulary: Sequence[str] = DEFAULT_VOCABULARY) -> DataFrame:
+    """(doc, vector, line): vocabulary vector of every document, with its report line.
 
     Documents come from the lines and the file listing, so a listed document
     without text still gets an all-zero vector.
     """
-    return ops.bag_of_words(current_tokens(spark, tables_dir), all_documents(spark, tables_dir))
+    return ops.bag_of_words(current_tokens(spark, tables_dir), all_documents(spark, tables_dir), vocabulary)
 
 
 def prefix_distribution(spark: SparkSession, tables_dir: str, prefix: str = "ex") -> DataFrame:
@@ -41,23 +46,28 @@ def source_prefix_distribution(spark: SparkSession, tables_dir: str, prefix: str
     return ops.prefix_distribution(tokens, groups, prefix, doc_col="source")
 
 
-def combined_reports(spark: SparkSession, tables_dir: str, prefix: str = "ex") -> DataFrame:
-    """(doc, vector, ex_terms, n_tokens): both reports' inputs from one reading of the corpus."""
-    return ops.combined_counts(current_tokens(spark, tables_dir), all_documents(spark, tables_dir), prefix=prefix)
+def combined_reports(spark: SparkSession, tables_dir: str, prefix: str = "ex", path: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """(doc, vector, ex_terms, n_tokens): both reports' inputs from one reading of the corpus.
+
+    ``path`` (default: a new folder in the shared work folder) receives the
+    reports themselves, ``vectors`` and ``distribution``.
+    """
+    target = (path or work_dir(spark, "reports")).rstrip("/")
+    combined = ops.combined_counts(current_tokens(spark, tables_dir), all_documents(spark, tables_dir), prefix=prefix)
+    return write_combined_reports(combined, f"{target}/vectors", f"{target}/distribution", mode=mode)
 
 
 def write_combined_reports(combined: DataFrame, bow_path: str, distribution_path: str,
-                           mode: str = "errorifexists", single_file: bool = False) -> None:
-    """Write the vector report and the distribution report from one computed ``combined`` frame.
+                           mode: str = "errorifexists", single_file: bool = False) -> DataFrame:
+    """Write the vector report and the distribution report from one computed ``combined`` frame, and return it.
 
     The combined rows are checkpointed to the shared checkpoint folder first,
     so the text is read and counted once for both reports.
     """
-    from termtally.session import ensure_checkpoint_dir
-    from termtally.sources.reports import write_bow_report, write_distribution_report
-
     ensure_checkpoint_dir(combined.sparkSession)
     fixed = combined.checkpoint(eager=True)
     vectors, lists = ops.reports_from_combined(fixed)
     write_bow_report(vectors, bow_path, mode=mode, single_file=single_file)
     write_distribution_report(lists, distribution_path, mode=mode, single_file=single_file)
+    return fixed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from termtally.operators.corpus import current_lines, distinct_lines, latest_ver
 from termtally.operators.tokens import filter_prefix, tokenize
 from termtally.operators.vectors import count_vectors
 from termtally.plans.common import current_corpus, lines
+from termtally.session import work_dir
 
 
 def corpus_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
@@ -25,10 +28,20 @@ def corpus_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01
     return vectors.join(docs, "doc").select("doc", "version", "vector")
 
 
-def daily_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(day, term, cnt): term occurrences by UTC arrival day over distinct lines of every version."""
-    distinct = distinct_lines(lines(spark, tables_dir)).withColumn("day", utc_date("ingested_at"))
-    return cnt_ops.term_counts(tokenize(distinct, keep=("day",), positions=False), keys=("day",))
+def daily_term_counts(spark: SparkSession, tables_dir: str, path: str | None = None, days: Sequence[str] | None = None) -> DataFrame:
+    """(day, term, cnt): term occurrences by UTC arrival day over distinct lines of every version.
+
+    ``path`` (default: a new folder in the shared work folder) holds the table,
+    of which the whole is returned.  With ``days`` (such as '2026-02-03') only
+    these are counted again.
+    """
+    target = path or work_dir(spark, "daily-counts")
+    dated = lines(spark, tables_dir).withColumn("day", utc_date("ingested_at"))
+    if days is not None:
+        dated = dated.where(F.col("day").cast("string").isin(list(days)))
+    counts = cnt_ops.term_counts(tokenize(distinct_lines(dated), keep=("day",), positions=False), keys=("day",))
+    write_daily_term_counts(counts, target)
+    return spark.read.schema("term string, cnt bigint, day date").parquet(target).select("day", "term", "cnt")
 
 
 def write_daily_term_counts(counts: DataFrame, path: str) -> None:
@@ -39,7 +52,8 @@ def write_daily_term_counts(counts: DataFrame, path: str) -> None:
     partitions are staged and moved into place when the job commits, so a
     stopped run leaves no partial or doubled day.
     """
-    counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    spread = F.pmod(F.xxhash64("term"), F.lit(8))  # a day's terms are written by up to eight tasks
+    counts.repartition("day", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day").parquet(path)
 
 
