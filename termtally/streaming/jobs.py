@@ -15,14 +15,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termtally.functions.lists import ranked_list
 from termtally.functions.text import raw_token_array, starts_with
 from termtally.operators.tokens import vocabulary_slot
 from termtally.operators.vectors import vector_from_slots
-from termtally.sources.tables import TABLE_SCHEMAS
+from termtally.sources.tables import TABLE_SCHEMAS, read_parquet_if_there
 from termtally.vocabulary import DEFAULT_VOCABULARY, validate_prefix, validate_vocabulary
 
+
 def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of delivered lines from Parquet files arriving in ``folder`` (explicit schema)."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["doc_lines"])
@@ -59,13 +61,12 @@ def hourly_vocab_counts_stream(lines: DataFrame, vocabulary: Sequence[str] = DEF
     return counted.select(F.col("w.start").alias("window_start"), "term", "cnt")
 
 
-def first_seen_terms_stream(lines: DataFrame) -> DataFrame:
-    """Running (term, first_seen, first_doc, first_line_no): where each term was first seen.
+def first_sightings(lines: DataFrame) -> DataFrame:
+    """(term, first_seen, first_doc, first_line_no): the earliest of the given lines that holds each term.
 
     Ties in arrival time go to the smaller doc, then the smaller line_no.
     """
-    tokens = _tokens(distinct_line_stream(lines), ["ingested_at", "doc", "line_no"])
-    first = tokens.groupBy("term").agg(F.min(F.struct("ingested_at", "doc", "line_no")).alias("f"))
+    first = _tokens(lines, ["ingested_at", "doc", "line_no"]).groupBy("term").agg(F.min(F.struct("ingested_at", "doc", "line_no")).alias("f"))
     return first.select("term", F.col("f.ingested_at").alias("first_seen"), F.col("f.doc").alias("first_doc"),
                         F.col("f.line_no").alias("first_line_no"))
 
@@ -112,32 +113,57 @@ def latest_vectors(state: DataFrame, size: int = len(DEFAULT_VOCABULARY)) -> Dat
     return slots.select("doc", "version", vector_from_slots("_slots", size).alias("vector"))
 
 
-def run_to_table(stream: DataFrame, output_path: str, checkpoint: str,
-                 finish: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True,
-                 wait: bool = True):
-    """Run a streaming aggregate and keep ``output_path`` equal to its current result.
+def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to the table at ``path``, in a folder of their own that a replay replaces."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-    The aggregate runs in complete mode; after each micro-batch the whole
-    current result (passed through ``finish``, if given) replaces the output
-    table, so replaying a batch after a restart writes the same table.
-    Progress and state live in ``checkpoint``.  With ``available_now`` the
-    query processes every file present and stops.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(output_path)
 
-    writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
-        .foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+def latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key in a table that ``write_changes`` keeps."""
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
+    return last.select(*keys, "_last.*")
+
+
+def run_batches(stream: DataFrame, mode: str, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Run ``write_batch`` on each micro-batch; progress and state live in ``checkpoint``.
+
+    With ``available_now`` the query processes every file present and stops.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if wait:
         query.awaitTermination()
     return query
 
 
+def run_to_table(stream: DataFrame, output_path: str, checkpoint: str, **options: bool) -> StreamingQuery:
+    """Run a streaming aggregate and write the groups that each micro-batch changed to ``output_path``.
+
+    ``latest_rows`` gives the table's current state.
+    """
+    return run_batches(stream, "update", lambda batch, batch_id: write_changes(batch, output_path, batch_id), checkpoint, **options)
+
+
+def run_first_seen_terms(lines: DataFrame, output_path: str, checkpoint: str, **options: bool) -> StreamingQuery:
+    """Write each term once, in the micro-batch that first holds it, with where it was seen (see ``first_sightings``).
+
+    Lines must come in order of arrival, up to the order within a micro-batch.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        found, known = first_sightings(batch), read_parquet_if_there(
+            batch.sparkSession, output_path, "term string, batch_id int")
+        if known is not None:
+            found = found.join(known.where(F.col("batch_id") < batch_id).select("term"), "term", "left_anti")
+        write_changes(found, output_path, batch_id)
+
+    return run_batches(distinct_line_stream(lines), "append", write_batch, checkpoint, **options)
+
+
 def run_late_line_quarantine(lines: DataFrame, output_dir: str, checkpoint: str, delay_hours: int = 24,
-                             available_now: bool = True, wait: bool = True):
+                             **options: bool) -> StreamingQuery:
     """Split a line stream into on-time lines, counted per hour, and late lines, quarantined.
 
     The event-time watermark before micro-batch b is the latest writing time
@@ -148,52 +174,32 @@ def run_late_line_quarantine(lines: DataFrame, output_dir: str, checkpoint: str,
     counts of on-time lines) and ``progress`` (the batch's latest writing
     time, from which later watermarks are derived).
     """
-    spark = lines.sparkSession
-    delay_micros = delay_hours * 3_600_000_000
+    delay = F.expr(f"interval {int(delay_hours)} hours")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        progress_path = f"{output_dir}/progress"
-        try:
-            earlier = batch.sparkSession.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
-            mark = earlier.select(F.max("max_written")).first()[0]
-        except Exception:
-            mark = None
-        if mark is None:
-            late_flag = F.lit(False)
-        else:
-            late_flag = F.unix_micros("written_at") < F.lit(
-                int(mark.timestamp() * 1_000_000) if hasattr(mark, "timestamp") else mark) - delay_micros
-        flagged = batch.withColumn("_late", late_flag).withColumn("batch_id", F.lit(batch_id)).cache()
+        progress = read_parquet_if_there(batch.sparkSession, f"{output_dir}/progress")
+        late = F.lit(False)
+        if progress is not None:
+            mark = progress.where(F.col("batch_id") < batch_id).select(F.max("max_written")).scalar()
+            late = F.coalesce(F.col("written_at") < mark - delay, F.lit(False))
+        flagged = batch.withColumn("_late", late).persist()
         try:
-            flagged.where("_late").select("doc", "version", "line_no", "written_at", "ingested_at", "batch_id",
-                                          F.lit("late").alias("reason")) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{output_dir}/quarantine")
-            flagged.where(~F.col("_late")).groupBy(F.window("written_at", "1 hour").start.alias("window_start"),
-                                                   "batch_id").agg(F.count(F.lit(1)).alias("n_lines")) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{output_dir}/on_time")
-            flagged.groupBy("batch_id").agg(F.max("written_at").alias("max_written")) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(progress_path)
+            write_changes(flagged.where("_late").select("doc", "version", "line_no", "written_at", "ingested_at", F.lit("late").alias("reason")),
+                          f"{output_dir}/quarantine", batch_id)
+            hours = flagged.where(~F.col("_late")).groupBy(F.window("written_at", "1 hour").start.alias("window_start"))
+            write_changes(hours.agg(F.count(F.lit(1)).alias("n_lines")), f"{output_dir}/on_time", batch_id)
+            write_changes(flagged.agg(F.max("written_at").alias("max_written")), f"{output_dir}/progress", batch_id)
         finally:
             flagged.unpersist()
 
-    writer = distinct_line_stream(lines).writeStream.outputMode("append") \
-        .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-    return query
+    return run_batches(distinct_line_stream(lines), "append", write_batch, checkpoint, **options)
 
 
 def late_line_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """(window_start, n_on_time, n_quarantined): per writing hour, lines counted and lines set aside."""
-    on_time = spark.read.parquet(f"{output_dir}/on_time").groupBy("window_start").agg(
-        F.sum("n_lines").cast("bigint").alias("n_on_time"))
-    try:
-        late = spark.read.parquet(f"{output_dir}/quarantine").groupBy(
-            F.window("written_at", "1 hour").start.alias("window_start")).agg(F.count(F.lit(1)).alias("n_quarantined"))
-    except Exception:
-        late = spark.createDataFrame([], "window_start timestamp, n_quarantined bigint")
-    both = on_time.join(late, "window_start", "full")
-    return both.select("window_start", F.coalesce("n_on_time", F.lit(0)).cast("bigint").alias("n_on_time"),
-                       F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"))
+    on_time = spark.read.schema("window_start timestamp, n_lines bigint").parquet(f"{output_dir}/on_time").select(
+        "window_start", F.col("n_lines").alias("n_on_time"), F.lit(0).alias("n_quarantined"))
+    late = spark.read.schema("written_at timestamp").parquet(f"{output_dir}/quarantine").select(
+        F.window("written_at", "1 hour").start.alias("window_start"), F.lit(0).alias("n_on_time"), F.lit(1).alias("n_quarantined"))
+    return on_time.unionByName(late).groupBy("window_start").agg(
+        F.sum("n_on_time").cast("bigint").alias("n_on_time"), F.sum("n_quarantined").cast("bigint").alias("n_quarantined"))
