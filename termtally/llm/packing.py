@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 
 from termtally.llm.frames import map_batches, utf8
 
-#: Words that a worker process remembers the ids of, as many as fit a dictionary of 2 ** 20 places.
-MAX_WORDS = 690_000
+#: Bytes that a worker process may spend on remembering words with their ids, what a dictionary and two objects take for
+#: each word, and the longest word worth it.
+WORD_BYTES, ENTRY_BYTES, MAX_WORD = 64 << 20, 180, 48
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -40,6 +41,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
+        self.room = WORD_BYTES
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         normalizer = self.tokenizer.normalizer
@@ -59,8 +61,9 @@ class WordIds(dict):
             packed = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
         else:
             packed = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
-        if len(self) < MAX_WORDS:  # later words are rare ones
+        if self.room > 0 and len(word) <= MAX_WORD:  # later words and long ones are rare
             self[word] = packed
+            self.room -= ENTRY_BYTES + len(word) + len(packed)
         return packed
 
 

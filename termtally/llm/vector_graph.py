@@ -27,10 +27,7 @@ PER_CENTRE, MAX_CENTRES, MAX_SAMPLE = 1_000, 16_384, 65_536
 OVERLAP = 3
 #: Above this many vectors, a shard's pairs of parts are searched separately.
 MAX_SHARD = 6_000
-CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
-#: How far below the least cosine a search still widens.
-SLACK = 0.15
-AUDITED, MIN_RECALL = 512, 0.97
+AUDITED, MIN_RECALL = 512, 0.99
 
 
 def unit(packed) -> np.ndarray:
@@ -93,29 +90,26 @@ def split_large(placed: DataFrame) -> DataFrame:
 
 
 def pruned_edges(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from each row to near ones, none of which is much nearer to another that was chosen before it."""
+    """Edges from each row to its nearest others, less those that are nearer to another one chosen before them.
+
+    All rows are candidates, so edges also lead out of tight groups, and from every
+    row some edge leads nearer to any other.
+    """
     n, froms, tos = len(rows), [], []
+    single = rows.astype(np.float32)
+    cosines = single @ single.T
+    np.fill_diagonal(cosines, -2)
     for first in range(0, n, 256):
-        block = rows[first:first + 256]
-        near = block @ rows.T
-        near[np.arange(len(block)), np.arange(first, first + len(block))] = -2
-        k = min(CANDIDATES, n - 1)
-        if not k:
-            break
-        who = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        who = np.take_along_axis(who, np.argsort(-np.take_along_axis(near, who, 1), axis=1, kind="stable"), 1)
-        own = 1 - np.take_along_axis(near, who, 1)
-        between = 1 - rows[who] @ rows[who].transpose(0, 2, 1)
-        left, line = np.ones(who.shape, bool), np.arange(len(block))
-        for _ in range(DEGREE):
+        own = cosines[first:first + 256]
+        left, line = np.where(own > -2, own, -3), np.arange(len(own))
+        while len(line):
             pick = left.argmax(1)
-            there = left[line, pick]
-            if not there.any():
-                break
-            froms.append(line[there] + first)
-            tos.append(who[line, pick][there])
-            left &= ALPHA ** 2 * between[line, pick] > own
-            left[line, pick] = False
+            there = left[np.arange(len(line)), pick] > -3
+            line, left, pick = line[there], left[there], pick[there]
+            froms.append(line + first)
+            tos.append(pick)
+            left[cosines[pick] > own[line]] = -3
+            left[np.arange(len(line)), pick] = -3
     return (np.concatenate(froms), np.concatenate(tos)) if froms else (np.zeros(0, int), np.zeros(0, int))
 
 
@@ -135,11 +129,12 @@ class Graph:
         edge = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - many, many) + np.repeat(self.starts[at], many)
         return np.repeat(queries, many), self.tos[edge]
 
-    def search(self, queries: np.ndarray, least: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, least: float, wide: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a place in ``queries`` (rows of length one) and a vector with at least that cosine.
 
         The search widens from where the walk from the medoid ends, and from
-        ``own``, the query's place in the graph, which that walk can miss.
+        ``own``, the query's place in the graph, which that walk can miss, through
+        vectors with a cosine of at least ``wide``.
         """
         line, at = np.arange(len(queries)), np.full(len(queries), self.medoid)
         cosine, moving = queries @ self.rows[self.medoid], line
@@ -163,8 +158,7 @@ class Graph:
             near = np.concatenate([np.einsum("ij,ij->i", queries[a], self.rows[b]) for a, b in
                                    zip(np.array_split(who, len(who) // 50_000 + 1), np.array_split(to, len(who) // 50_000 + 1))])
             hit[who, to] = near >= least
-            wide = near >= least - SLACK
-            who, to = who[wide], to[wide]
+            who, to = who[near >= wide], to[near >= wide]
         return np.nonzero(hit)
 
 
@@ -178,7 +172,16 @@ def merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def find_links(nodes: DataFrame, found: np.ndarray, overlap: int, least: float) -> DataFrame:
+def reach(least: float) -> float:
+    """The cosine at twice the distance of vectors with cosine ``least``.
+
+    The edges of ``pruned_edges`` lead to each vector within that distance by steps
+    that come nearer to it, all of them within twice the distance.
+    """
+    return 4 * least - 3
+
+
+def find_links(nodes: DataFrame, found: np.ndarray, overlap: int, least: float, wide: float) -> DataFrame:
     """(node, links, root): links counts other nodes by their copies, root is a node that it is connected with.
 
     A node has a row for each shard in which it has links; a pair is counted in
@@ -206,7 +209,7 @@ def find_links(nodes: DataFrame, found: np.ndarray, overlap: int, least: float)
         graph, labels, links = Graph(rows, froms[inside], place[inside]), np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for first in range(0, len(ids), 256):
             some = np.arange(first, min(first + 256, len(ids)))
-            a, b = graph.search(rows[some], least, some)
+            a, b = graph.search(rows[some], least, wide, some)
             a = a + first
             own = (a != b) & ((part[a] != part[b]) | (group["low"][0] == group["high"][0]))
             a, b = a[own], b[own]
@@ -255,11 +258,10 @@ def near_duplicate_vectors(df: DataFrame, vector: str = "embedding", id_column:
     nodes = settle(nodes)
     alone = rows.where("vector is null").select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"))
     if n := nodes.count():
-        found, overlap = centres(nodes, n), OVERLAP
-        while True:
-            links = find_links(nodes, found, min(overlap, len(found)), least)
-            if overlap >= len(found) or recall(nodes, links, least) >= MIN_RECALL:
-                break
+        found, overlap, wide = centres(nodes, n), OVERLAP, reach(least)
+        while recall(nodes, links := find_links(nodes, found, min(overlap, len(found)), least, wide), least) < MIN_RECALL and wide > -2:
+            if overlap >= len(found):
+                wide = -2  # each search then meets all vectors
             overlap *= 2
         roots = connected(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -15,17 +15,19 @@ from termtally.llm.frames import settle
 def test_vector_links_equal_brute_force(spark):
     dice = np.random.default_rng(1)
     near = lambda n, spread: dice.normal(size=16) + dice.normal(size=(n, 16)) * spread
-    vectors = [*dice.normal(size=(600, 16)), *near(300, 0.2), *near(80, 0.3), *([[1.0] * 16] * 40)]
+    middle, aside = np.linalg.qr(dice.normal(size=(16, 2)))[0].T
+    tight = [middle + side * 0.19 * aside + dice.normal(size=(100, 16)) * 0.01 for side in (-1, 1)]  # cosine 0.93 between the groups
+    vectors = [*dice.normal(size=(600, 16)), *near(300, 0.2), *near(80, 0.3), *([[1.0] * 16] * 40), *tight[0], *tight[1]]
     odd = [None, [0.0] * 16, [None, *[1.0] * 15], [float("nan"), *[1.0] * 15], [float("inf")] * 16]
-    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(2000 + i, v) for i, v in enumerate(odd)]
-    found = {r["vec_id"]: r for r in vector_graph.near_duplicate_vectors(settle(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))).collect()}
+    rows = [(i, [float(x) for x in v], i) for i, v in enumerate(vectors)] + [(2000 + i, v, 0) for i, v in enumerate(odd)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node long")
+    found = {r["vec_id"]: r for r in vector_graph.near_duplicate_vectors(settle(df)).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.9
-    true = links.sum(1) - 1
-    got = np.array([found[i]["n_links"] for i in range(len(vectors))])
-    assert (got <= true).all() and got.sum() >= 0.97 * true.sum() and true.sum() > 1000
+    assert links[-200:-100, -100:].all()
+    assert [found[i]["n_links"] for i in range(len(vectors))] == (links.sum(1) - 1).tolist()
     label = vector_graph.merge(np.arange(len(vectors)), *np.nonzero(links))
-    assert np.mean([found[i]["component_id"] == label[i] for i in range(len(vectors))]) > 0.97
+    assert [found[i]["component_id"] for i in range(len(vectors))] == label.tolist()
     assert all((found[2000 + i]["n_links"], found[2000 + i]["component_id"], found[2000 + i]["kept"]) == (0, 2000 + i, True) for i in range(len(odd)))
     assert vector_graph.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -169,6 +169,18 @@ def test_packing_keeps_every_id_within_the_limits(docs, rows):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 512 and len(own) <= 8
 
 
+def test_packing_short_and_unspaced_texts(spark):
+    rows = [(i, f"w{i % 900}" if i % 3 else "so") for i in range(20_000)]
+    pieces = packing.pack_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), tokenizer_file(WORD_BPE).decode(), DOCUMENT_END)
+    used = pieces.groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+    padded = sum(0 if n & (n - 1) == 0 else 4096 - n for n in used)
+    assert padded < 0.05 * used.sum() and used.max() <= 4096
+    words = packing.WordIds(tokenizer_file(WORD_BPE).decode())
+    for i in range(300):
+        words.encode("".join(chr(0x4E00 + (i * 31 + k * 7) % 5000) for k in range(400)).encode() + b" a%d" % i)
+    assert packing.WORD_BYTES - words.room < 300 * 300 and len(words) == 300  # the long words are not kept
+
+
 def test_packing_limits_tokens_that_bear_loss():
     packer, dice = packing.Packer(packing.Limits(100, 5, 60)), random.Random(7)
     lengths = [dice.randint(1, 150) for _ in range(500)]
