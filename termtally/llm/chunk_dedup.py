@@ -75,9 +75,9 @@ def exact_duplicates(df: DataFrame, text: str = "text", id_column: str = "doc_id
     repeat this id just one; a null id stays only if there is no other.
     """
     rows = settle(recipes(df, text, (id_column, *keep)))
-    groups = rows.groupBy("recipe", "digest").agg(F.max(F.struct(id_column, "_row")).alias("best"), F.count("*").alias("group_size"))
-    groups = settle(groups.select("digest", F.col(f"best.{id_column}").alias("keep_id"), F.col("best._row").alias("_keep_row"),
+    groups = rows.groupBy("recipe").agg(F.max(F.struct(id_column, "_row")).alias("best"), F.count("*").alias("group_size"))
+    groups = settle(groups.select("recipe", F.col(f"best.{id_column}").alias("keep_id"), F.col("best._row").alias("_keep_row"),
                                   "group_size"))
-    return rows.join(groups, "digest").select(
+    return rows.join(groups, "recipe").select(
         id_column, *keep, "keep_id", "group_size", (F.col("_row") == F.col("_keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 
 import numpy as np
 import pytest
@@ -87,6 +88,29 @@ def test_main_text_of_a_page(element):
         "A title", "First & foremost, a paragraph with a link and a second line that is long enough.", "Be.", "5 < 6 é"]
 
 
+STORY = "<p>" + "A sentence of the story, with many words in it. " * 4 + "</p>"
+AROUND = ('<nav><a href="x">Home</a></nav><div class="cookie-notice">We use cookies on this site.</div>{}<div class="related"><p>'
+          "Other things that you may like to read, one after another, on and on</p></div><footer>Rights</footer>")
+
+
+@pytest.mark.parametrize("body", [
+    '<div class="content has-sidebar">{0}<div class="sidebar">A menu at the side</div></div>',
+    '<article class="post comments-open">{0}<div class="comments"><p>' + "I do not agree at all. " * 30 + "</p></div></article>",
+    '<div>{0}</div><article><a href="y">Another</a> tale, told in few words</article>',
+    '<form id="page">{0}</form>',
+])
+def test_names_do_not_outweigh_the_text(body):
+    text = page_text.main_text(AROUND.format(body.format(STORY * 3)))
+    assert text == "\n\n".join([STORY[3:-5]] * 3)
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a \"", "<script ", "<!", "<div>"])
+def test_broken_markup_takes_no_longer(broken):
+    start = time.monotonic()
+    page_text.main_text(broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - start < 30
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>x"), (3, "<p>x"), (4, "<nav>only a menu</nav>"), (5, "<p>" + "word " * 100_000), (6, "plain\ntext")]
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, html string"), keep=("page_id",)).collect()
