@@ -82,5 +82,6 @@ def map_batches(df: DataFrame, schema: str,
         for columns in work(small_batches(batches, limit)):
             arrays = [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker process goes on with other tasks
 
     return df.mapInArrow(run, schema)
