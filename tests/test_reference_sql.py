@@ -4,10 +4,11 @@ import os
 
 import pytest
 
-from termtally.cli import JOBS
+from termtally.cli import jobs
 from termtally.plans import reference_sql, reference_sql_names
 from tests.helpers import assert_same_rows, data_dir
 
+JOBS = jobs()
 FOLDERS = ["sf0.001", "odd"]
 
 
