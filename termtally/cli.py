@@ -26,6 +26,7 @@ from termtally.plans import (
     counts,
     feeds,
     models,
+    nightly,
     parameters,
     reports,
     similarity,
@@ -34,11 +35,13 @@ from termtally.plans import (
     timeline,
     tokens,
     topics,
+    wording,
 )
 from termtally.session import build_session
 from termtally.sources.reports import write_lines
 
-MODULES = (analytics, approx, counts, feeds, models, parameters, reports, similarity, stored, text_folder, timeline, tokens, topics)
+MODULES = (analytics, approx, counts, feeds, models, nightly, parameters, reports, similarity, stored, text_folder, timeline,
+           tokens, topics, wording)
 
 # Order of report lines for jobs whose result is a text report.
 REPORT_ORDER = {

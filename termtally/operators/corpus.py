@@ -8,10 +8,13 @@ version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ["doc", "version", "line_no"]
+# Lines are grouped into blocks of this many line numbers when computing each
+# line's token offset, so no window holds more than one block of one document.
+_BLOCK = 4096
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -46,6 +49,22 @@ def current_lines(lines: DataFrame, versions: DataFrame | None = None) -> DataFr
     return distinct_lines(lines).join(versions.select("doc", "version"), ["doc", "version"], "left_semi")
 
 
+def with_token_offsets(lines: DataFrame) -> DataFrame:
+    """(doc, line_no, toks) lines with ``offset``: the number of tokens in the document's earlier lines.
+
+    It comes from two small windows: block totals per document, then lines
+    within one block.
+    """
+    lines = lines.withColumn("_block", F.floor(F.col("line_no") / _BLOCK))
+    before = Window.partitionBy("doc").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("doc", "_block").agg(F.sum(F.size("toks")).alias("_n")) \
+        .select("doc", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy("doc", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    inside = lines.withColumn("_inside", F.coalesce(F.sum(F.size("toks")).over(within), F.lit(0)))
+    return inside.join(blocks, ["doc", "_block"]).withColumn("offset", F.col("_earlier") + F.col("_inside")) \
+        .drop("_block", "_earlier", "_inside")
+
+
 def lines_as_of(lines: DataFrame, cutoff: str) -> DataFrame:
     """The lines that had arrived strictly before ``cutoff``, a UTC timestamp string without an offset.
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.text import token_array
 from termtally.operators import counts as cnt_ops
 from termtally.operators import ranking
-from termtally.operators.corpus import keep_empty_documents
+from termtally.operators.corpus import keep_empty_documents, left_join_null_safe
 from termtally.operators.joins import bounded_broadcast
 from termtally.operators.tokens import filter_vocabulary, vocabulary_slot
 from termtally.plans.common import all_documents, current_corpus, current_tokens
@@ -245,3 +245,25 @@ def zipf_fit(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     pts = top.select(x.alias("x"), y.alias("y"))
     return pts.agg(F.count(F.lit(1)).alias("n_terms"), F.regr_slope("y", "x").alias("slope"),
                    F.regr_intercept("y", "x").alias("intercept"), F.regr_r2("y", "x").alias("r2"))
+
+
+def distinctive_source_terms(spark: SparkSession, tables_dir: str, least: float = 10.83) -> DataFrame:
+    """(source, term, cnt, rest_cnt, score): terms that a feed source uses significantly more than all others together.
+
+    The score is the log-likelihood ratio of the term's counts in the source
+    and in the rest; 10.83 is reached by chance less than once in 1,000.
+    Lines without a source form a source of their own.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = cnt_ops.term_counts(current_tokens(spark, tables_dir, keep=("source",)), keys=("source",)).checkpoint()
+    sizes = counts.groupBy("source").agg(F.sum("cnt").alias("n1")).withColumn("n", counts.select(F.sum("cnt")).scalar())
+    totals = cnt_ops.corpus_totals(counts).withColumnRenamed("cnt", "total")
+    both = left_join_null_safe(counts.join(totals, "term"), sizes, "source")
+    a, b, n1, n2 = F.col("cnt"), F.col("total") - F.col("cnt"), F.col("n1"), F.col("n") - F.col("n1")
+
+    def part(count: Column, size: Column) -> Column:
+        return F.when(count == 0, 0.0).otherwise(count * F.log(count / (size * F.col("total") / F.col("n"))))
+
+    more = (b == 0) | (a.cast("double") / n1 > b.cast("double") / n2)
+    return both.where(more).select("source", "term", "cnt", b.alias("rest_cnt"), (2 * (part(a, n1) + part(b, n2))).alias("score")) \
+        .where(F.col("score") >= least)

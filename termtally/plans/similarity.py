@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.text import token_array
+from termtally.operators.corpus import with_token_offsets
 from termtally.operators.vectors import count_vectors
 from termtally.plans.common import current_corpus, current_tokens
 
-# Lines are grouped into blocks of this many line numbers when computing each
-# line's token offset, so no window holds more than one block of one document.
-_BLOCK = 4096
-
 
 def _groups(keyed: DataFrame, key_cols: list[str]) -> DataFrame:
     """(doc, group_doc, group_size) for documents sharing ``key_cols`` with another document."""
@@ -33,23 +30,15 @@ def sequence_fingerprints(corpus: DataFrame) -> DataFrame:
     Each token contributes hash(position, term) with its position counted over
     the whole document (lines in line_no order); the contributions are XORed,
     which is associative, so documents of any length are fingerprinted by
-    partial aggregates.  Line offsets come from two small windows: block
-    totals per document, then lines within one block.
+    partial aggregates.
     """
-    lines = corpus.select("doc", "line_no", token_array("text").alias("toks")) \
-        .withColumn("n", F.size("toks")).withColumn("block", F.floor(F.col("line_no") / _BLOCK))
-    blocks = lines.groupBy("doc", "block").agg(F.sum("n").alias("_bn"))
-    before = Window.partitionBy("doc").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_boff", F.coalesce(F.sum("_bn").over(before), F.lit(0))).drop("_bn")
-    within = Window.partitionBy("doc", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("_loff", F.coalesce(F.sum("n").over(within), F.lit(0))) \
-        .join(blocks, ["doc", "block"]).withColumn("_base", F.col("_boff") + F.col("_loff"))
+    placed = with_token_offsets(corpus.select("doc", "line_no", token_array("text").alias("toks"))).withColumn("n", F.size("toks"))
     indexed = F.arrays_zip(F.col("toks").alias("t"), F.sequence(F.lit(1), F.greatest(F.col("n"), F.lit(1))).alias("i"))
 
     def line_hash(seed: int):
         return F.aggregate(indexed, F.lit(0).cast("bigint"),
                            lambda acc, x: F.when(x["t"].isNull(), acc).otherwise(
-                               acc.bitwiseXOR(F.xxhash64(F.lit(seed), F.col("_base") + x["i"], x["t"]))))
+                               acc.bitwiseXOR(F.xxhash64(F.lit(seed), F.col("offset") + x["i"], x["t"]))))
 
     hashed = placed.select("doc", "n", line_hash(1).alias("h1"), line_hash(2).alias("h2"))
     return hashed.groupBy("doc").agg(F.sum("n").cast("bigint").alias("n_tokens"),

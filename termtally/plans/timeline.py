@@ -28,6 +28,27 @@ def corpus_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01
     return vectors.join(docs, "doc").select("doc", "version", "vector")
 
 
+def report_delta(spark: SparkSession, tables_dir: str, last: str = "2026-02-01 00:00:00",
+                 this: str = "2026-03-01 00:00:00") -> DataFrame:
+    """(doc, change, vector, old_vector): documents whose vectors are new or changed since the ``last`` run.
+
+    Each run sees the lines that had arrived before it (UTC).  Putting these
+    vectors over those of the last run gives all vectors of this one.  Only
+    documents that got lines in between can differ, so only these are counted.
+    """
+    seen = lines_as_of(lines(spark, tables_dir), this)
+    touched = seen.where(F.col("ingested_at") >= F.lit(f"{last}+00:00").cast("timestamp")).select("doc").distinct()
+    seen = seen.join(touched, "doc", "left_semi")
+
+    def vectors(rows: DataFrame) -> DataFrame:
+        return count_vectors(tokenize(current_lines(rows), keep=("doc",), positions=False), rows.select("doc").distinct())
+
+    old = vectors(lines_as_of(seen, last)).withColumnRenamed("vector", "old_vector")
+    change = F.when(F.col("old_vector").isNull(), "added").otherwise("changed")
+    return vectors(seen).join(old, "doc", "left").where(~F.col("vector").eqNullSafe(F.col("old_vector"))) \
+        .select("doc", change.alias("change"), "vector", "old_vector")
+
+
 def daily_term_counts(spark: SparkSession, tables_dir: str, path: str | None = None, days: Sequence[str] | None = None) -> DataFrame:
     """(day, term, cnt): term occurrences by UTC arrival day over distinct lines of every version.
 
