@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -68,6 +70,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
             yield batch.slice(first, rows)
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system, where its C library can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(df: DataFrame, schema: str,
                 work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, Any]]], limit: int = 1 << 20) -> DataFrame:
     """Run a generator over the Arrow batches of each partition.
@@ -82,6 +92,7 @@ def map_batches(df: DataFrame, schema: str,
         for columns in work(small_batches(batches, limit)):
             arrays = [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
-        pa.default_memory_pool().release_unused()  # the worker process goes on with other tasks
+            del columns, arrays
+        release_memory()  # the worker process goes on with other tasks
 
     return df.mapInArrow(run, schema)
