@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from termtally.session import ensure_checkpoint_dir
 
@@ -30,14 +30,30 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, most: int = 4_000_000) -> DataFrame:
-    """Settle ``df``, which has short rows, and have joins broadcast it if it holds at most ``most`` of them.
+#: Bytes of rows that a join may broadcast.
+BROADCAST_BYTES = 64 << 20
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how many bytes a row of ``schema`` takes: eight for each value and row, and the content of texts and arrays."""
+    size = F.lit(8 + 8 * len(schema))
+    for field in schema:
+        if isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            size += F.coalesce(F.size(field.name), F.lit(0)) * (16 + 8 * len(element) if isinstance(element, StructType) else 8)
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return size.cast("long")
+
+
+def broadcast_if_small(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Settle ``df``, which has short rows, and have joins broadcast it if these take at most ``most`` bytes.
 
     Joining a few rows with texts this way moves no text.  A larger side is
     shuffled like any other.
     """
     df = settle(df)
-    return F.broadcast(df) if df.count() <= most else df
+    return F.broadcast(df) if (df.agg(F.sum(row_bytes(df.schema))).first()[0] or 0) <= most else df
 
 
 def utf8(text: str) -> Column:

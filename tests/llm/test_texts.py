@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termtally.llm import byte_bpe, chunk_dedup, class_lm, packing, passages, simhash
 from termtally.llm.components import connected
-from termtally.llm.frames import settle
+from termtally.llm.frames import broadcast_if_small, settle
 from termtally.llm.queries import BYTE_BPE_RANKS, DOCUMENT_END, WORD_BPE, tokenizer_file
 
 SCHEMA = "doc_id long, text string, bits string, _row string"  # the last two clash with names used inside
@@ -246,3 +247,11 @@ def test_empty_tables(spark):
                   chunk_dedup.exact_duplicates(empty), simhash.near_duplicates(empty), passages.repeated_passages(empty),
                   passages.remove_repeated_passages(empty), packing.pack_texts(empty, tokenizer_file(WORD_BPE).decode(), 2)):
         assert found.count() == 0
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    long_rows = spark.range(100).select("id", F.array_repeat(F.lit(1).cast("long"), 1000).alias("places"))
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(broadcast_if_small(long_rows.select("id"), 10_000))
+    assert not hinted(broadcast_if_small(long_rows, 10_000))
+    assert hinted(broadcast_if_small(long_rows, 1_000_000))
