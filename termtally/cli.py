@@ -35,13 +35,14 @@ from termtally.plans import (
     timeline,
     tokens,
     topics,
+    withdrawal,
     wording,
 )
 from termtally.session import build_session
 from termtally.sources.reports import write_lines
 
 MODULES = (analytics, approx, counts, feeds, models, nightly, parameters, reports, similarity, stored, text_folder, timeline,
-           tokens, topics, wording)
+           tokens, topics, withdrawal, wording)
 
 # Order of report lines for jobs whose result is a text report.
 REPORT_ORDER = {
@@ -78,11 +79,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--vocabulary", help="text file with the vocabulary's words, in order")
     parser.add_argument("--names", nargs="+", help="documents to read from the folder")
     parser.add_argument("--days", nargs="+", help="days to count again")
+    parser.add_argument("--source", help="feed to withdraw")
     args = parser.parse_args(argv)
 
     job = known[args.job]
     accepted = signature(job).parameters
-    options = {name: getattr(args, name) for name in ("path", "prefix", "names", "days") if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("path", "prefix", "names", "days", "source") if getattr(args, name) is not None}
     if args.vocabulary:
         options["vocabulary"] = Path(args.vocabulary).read_text().split()
     if unknown := [name for name in options if name not in accepted]:
