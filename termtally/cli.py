@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from termtally.plans import (
     analytics,
     approx,
+    attribution,
     counts,
     feeds,
     models,
@@ -41,8 +42,8 @@ from termtally.plans import (
 from termtally.session import build_session
 from termtally.sources.reports import write_lines
 
-MODULES = (analytics, approx, counts, feeds, models, nightly, parameters, reports, similarity, stored, text_folder, timeline,
-           tokens, topics, withdrawal, wording)
+MODULES = (analytics, approx, attribution, counts, feeds, models, nightly, parameters, reports, similarity, stored, text_folder,
+           timeline, tokens, topics, withdrawal, wording)
 
 # Order of report lines for jobs whose result is a text report.
 REPORT_ORDER = {
