@@ -8,6 +8,7 @@ Everything is made of built-in column functions and joins.
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -50,35 +51,77 @@ def _by_tool(tools: dict[str, dict[str, Any]], name: Column, value, default: Col
     return chosen.otherwise(default) if tools else default
 
 
+def _strings(*values: str) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
+def _kind(value: Column) -> Column:
+    """The JSON Schema type of a variant."""
+    types = F.create_map(*(F.lit(x) for pair in _TYPES.items() for x in pair))
+    return types[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)]
+
+
+def _inner_errors(value: Column, schema: dict[str, Any], path: str) -> Column:
+    """What is wrong within a value: with its choice among ``enum``, its properties and its items, at any depth."""
+    found = [_strings()]
+    if "enum" in schema:
+        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
+        found.append(F.when(~F.to_json(value).isin(allowed), _strings(f"value of {path}")))
+    if schema.keys() & {"properties", "required", "additionalProperties"}:
+        inner, known = F.try_variant_get(value, "$", "map<string,variant>"), schema.get("properties", {})
+        for name in schema.get("required", []):
+            found.append(F.when(~F.map_contains_key(inner, name), _strings(f"missing {path}.{name}")))
+        if schema.get("additionalProperties", True) is False:
+            found.append(F.transform(F.array_except(F.map_keys(inner), _strings(*known)), lambda n: F.concat(F.lit(f"unknown {path}."), n)))
+        found += [F.when(F.map_contains_key(inner, n), _value_errors(inner[n], s, f"{path}.{n}")) for n, s in known.items()]
+    if "items" in schema:
+        items = F.try_variant_get(value, "$", "array<variant>")
+        found.append(F.flatten(F.transform(items, lambda item: _value_errors(item, schema["items"], f"{path}[]"))))
+    return F.concat(*(F.coalesce(x, _strings()) for x in found))
+
+
+def _value_errors(value: Column, schema: dict[str, Any], path: str) -> Column:
+    """What is wrong with a value's type and within it."""
+    want, have = schema.get("type"), _kind(value)
+    if want is None:
+        return _inner_errors(value, schema, path)
+    fits = have.isin("number", "integer") if want == "number" else have == want
+    return F.when(fits, _inner_errors(value, schema, path)).otherwise(_strings(f"type of {path}"))
+
+
 def argument_errors(name: Column, arguments: Column, tools: dict[str, dict[str, Any]]) -> Column:
     """What is wrong with a call's JSON arguments, as a sorted array of short messages; empty if nothing is.
 
-    ``tools`` maps names to JSON Schemas, of which properties with their type,
-    required and additionalProperties (allowed unless false) are checked.
+    ``tools`` maps names to JSON Schemas, of which type, enum, properties, required,
+    additionalProperties (allowed unless false) and items are checked at any depth.
+    An error names its place, such as ``a.b`` or ``a[]`` for the items of an array.
     """
-    strings = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
     expected = _by_tool(tools, name, lambda s: F.create_map(*(F.lit(x) for p, d in sorted(s.get("properties", {}).items())
                                                               for x in (p, d.get("type", "any")))).cast("map<string,string>"),
                         F.lit(None).cast("map<string,string>"))
-    required = _by_tool(tools, name, lambda s: strings(sorted(s.get("required", []))), strings([]))
+    required = _by_tool(tools, name, lambda s: _strings(*sorted(s.get("required", []))), _strings())
     closed = _by_tool(tools, name, lambda s: F.lit(s.get("additionalProperties", True) is False), F.lit(False))
     given = F.map_entries(F.from_json(arguments, "map<string,variant>"))
     names = F.transform(given, lambda e: e["key"])
 
-    def kind(value: Column) -> Column:
-        types = F.create_map(*(F.lit(x) for pair in _TYPES.items() for x in pair))
-        return types[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)]
-
     def wrong(entry: Column) -> Column:
-        want, have = expected[entry["key"]], kind(entry["value"])
+        want, have = expected[entry["key"]], _kind(entry["value"])
         return want.isNotNull() & (want != "any") & (want != have) & ~((want == "number") & (have == "integer"))
 
+    def within(schema: dict[str, Any]) -> Column:
+        """Errors inside the arguments, of those whose own type is right."""
+        deep = {p: d for p, d in schema.get("properties", {}).items() if d.keys() - {"type", "description"}}
+        values = F.from_json(arguments, "map<string,variant>")
+        found = [F.when(F.map_contains_key(values, p), _value_errors(values[p], d, p)) for p, d in sorted(deep.items())]
+        return F.concat(_strings(), *(F.coalesce(x, _strings()) for x in found))
+
     errors = F.concat(
+        _by_tool(tools, name, within, _strings()),
         F.transform(F.filter(required, lambda p: ~F.array_contains(names, p)), lambda p: F.concat(F.lit("missing "), p)),
         F.transform(F.filter(given, lambda e: closed & expected[e["key"]].isNull()), lambda e: F.concat(F.lit("unknown "), e["key"])),
         F.transform(F.filter(given, wrong), lambda e: F.concat(F.lit("type of "), e["key"])))
-    return (F.when(expected.isNull(), strings(["unknown tool"]))
-            .when(F.try_parse_json(arguments).isNull() | given.isNull(), strings(["arguments are no JSON object"]))
+    return (F.when(expected.isNull(), _strings("unknown tool"))
+            .when(F.try_parse_json(arguments).isNull() | given.isNull(), _strings("arguments are no JSON object"))
             .otherwise(F.array_sort(F.array_distinct(errors))))
 
 

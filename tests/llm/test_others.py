@@ -142,6 +142,19 @@ def test_tool_calls(spark):
     assert all(rows[9, f"c{i}", "unanswered"]["depth"] == i for i in range(70))
 
 
+@pytest.mark.parametrize("arguments, errors", [
+    ({"unit": "km", "route": {"stops": [{"x": 1}, {"x": 2.5, "y": None}]}}, []),
+    ({"unit": "mile"}, ["value of unit"]), ({"unit": None}, ["type of unit"]),
+    ({"route": {"stops": [{"x": "1"}, 5], "via": 1}}, ["type of route.stops[]", "type of route.stops[].x", "unknown route.via"]),
+    ({"route": {}}, ["missing route.stops"]), ({"route": [1]}, ["type of route"]), ({"level": 2}, []), ({"level": 4}, ["value of level"])])
+def test_nested_arguments(spark, arguments, errors):
+    stop = {"type": "object", "properties": {"x": {"type": "number"}}}
+    route = {"type": "object", "properties": {"stops": {"type": "array", "items": stop}}, "required": ["stops"], "additionalProperties": False}
+    tools = {"plan": {"properties": {"unit": {"type": "string", "enum": ["km", "m"]}, "route": route, "level": {"enum": [1, 2, "high"]}}}}
+    calls = spark.createDataFrame([("plan", json.dumps(arguments))], "name string, arguments string")
+    assert calls.select(tool_calls.argument_errors(F.col("name"), F.col("arguments"), tools)).first()[0] == errors
+
+
 def test_pipeline(spark, tmp_path):
     rows = [(i, text, "en", None, len(text)) for i, text, _ in labelled(300)]
     shared = " ".join(f"s{i}" for i in range(70))
