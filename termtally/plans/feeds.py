@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.text import token_count, utc_date
 from termtally.operators import counts as cnt_ops
-from termtally.operators.corpus import distinct_lines, keep_empty_documents, latest_versions
+from termtally.operators.corpus import current_lines, distinct_lines, keep_empty_documents
 from termtally.operators.tokens import tokenize
 from termtally.plans.common import all_documents, current_corpus, lines, manifest
 from termtally.session import work_dir
@@ -24,7 +24,7 @@ def ingest(lines_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     with null text (doc, version, line_no, reason 'unreadable').  Lines of
     older versions are dropped.
     """
-    current = distinct_lines(lines_df).join(latest_versions(lines_df), ["doc", "version"], "left_semi")
+    current = current_lines(lines_df)
     clean = current.where(F.col("text").isNotNull()).select(
         "doc", "version", "line_no", "text", "source", "written_at", "ingested_at")
     quarantine = current.where(F.col("text").isNull()).select(

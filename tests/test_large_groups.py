@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtally.operators import ranking
+from termtally.operators.corpus import current_lines
 from termtally.sources.count_files import read_count_lines, write_term_counts
 
 
@@ -50,3 +51,17 @@ def test_count_file_lines_across_tasks(wide, counts, tmp_path):
     assert big == [f"t{i:05d}" for i in range(9000)]
     assert lines.where("doc = 'big'").agg(F.min("line_no"), F.max("line_no")).first()[:] == (1, 9000)
     assert tasks_of(lines, "big") > 2
+
+
+def test_lines_of_a_large_document_are_cleaned_in_many_tasks(spark):
+    lines = spark.range(200_000).selectExpr("'big' AS doc", "1 + id % 2 AS version", "id DIV 2 AS line_no", "'some text' AS text")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        sizes = [r["count"] for r in current_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 50_000
