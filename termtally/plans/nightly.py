@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.lists import format_vector_line
 from termtally.functions.text import starts_with, token_array
-from termtally.operators.corpus import LINE_KEY, latest_versions
+from termtally.operators.corpus import LINE_KEY, in_blocks, newest_by_block
 from termtally.operators.counts import term_counts
 from termtally.operators.reports import prefix_distribution_from_counts
 from termtally.operators.tokens import tokenize
@@ -46,10 +46,10 @@ def classified_lines(delivered: DataFrame) -> DataFrame:
     'unreadable' if its text is null, else 'clean'.
     """
     rest = [c for c in delivered.columns if c not in LINE_KEY]
-    distinct = delivered.groupBy(*LINE_KEY).agg(F.first(F.struct(*rest)).alias("_line"), F.count(F.lit(1)).alias("n_rows"))
-    newest = latest_versions(delivered).withColumnRenamed("version", "_newest")
-    kind = F.when(F.col("version") < F.col("_newest"), "superseded").when(F.col("text").isNull(), "unreadable").otherwise("clean")
-    return distinct.select(*LINE_KEY, "_line.*", "n_rows").join(newest, "doc").withColumn("class", kind).drop("_newest")
+    placed = in_blocks(delivered).repartition("doc", "_block")
+    distinct = placed.groupBy("doc", "_block", "version", "line_no").agg(F.first(F.struct(*rest)).alias("_line"), F.count(F.lit(1)).alias("n_rows"))
+    kind = F.when(F.col("version") < F.col("_newest"), "superseded").when(F.col("_line.text").isNull(), "unreadable").otherwise("clean")
+    return distinct.join(newest_by_block(delivered), ["doc", "_block"]).select(*LINE_KEY, "_line.*", "n_rows", kind.alias("class"))
 
 
 def balance_sheet(classified: DataFrame, vocabulary: Sequence[str] = DEFAULT_VOCABULARY, prefix: str = "ex") -> DataFrame:
