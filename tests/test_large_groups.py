@@ -65,3 +65,20 @@ def test_lines_of_a_large_document_are_cleaned_in_many_tasks(spark):
             spark.conf.set(name, value)
     assert sum(sizes) == 100_000
     assert max(sizes) < 50_000
+
+
+def test_count_files_are_read_once(spark, tmp_path):
+    rows = [(f"d{i:02d}", f"t{j}", j + 1) for i in range(20) for j in range(3)]
+    write_term_counts(spark.createDataFrame(rows, "doc string, term string, cnt bigint"), str(tmp_path / "counts"))
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")  # each file, of some bytes, gets tasks of its own
+        spark.sparkContext.setJobGroup("count files", "reading")
+        lines = read_count_lines(spark, str(tmp_path / "counts"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("count files") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(stage.numTasks >= 20 for stage in stages) == 1
+    assert {(r.doc, r.line_no, r.line) for r in lines.collect()} == {(d, n, f"{t}\t{n}") for d, t, n in rows}
