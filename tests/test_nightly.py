@@ -1,6 +1,7 @@
 """A nightly run that was stopped goes on without loss or double counting."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from termtally.plans import nightly, reports
 from tests.helpers import data_dir
@@ -36,3 +37,16 @@ def test_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     assert sum(r["n_rows"] for r in balance) == spark.read.parquet(f"{tables}/doc_lines.parquet").count()
     counts = [int(n) for line in vectors for n in line.split("\t")[1].split(", ")]
     assert sum(r["n_vocab_tokens"] for r in balance) == sum(counts)
+
+
+def test_lines_of_a_large_document_are_classified_in_many_tasks(spark):
+    lines = spark.range(100_000).selectExpr("'big' AS doc", "1 AS version", "id AS line_no", "'some text' AS text")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for name, value in zip(kept, ("-1", "false")):
+            spark.conf.set(name, value)
+        sizes = [r["count"] for r in nightly.classified_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 100_000 and max(sizes) < 50_000
