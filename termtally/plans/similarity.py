@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.text import token_array
-from termtally.operators.corpus import with_token_offsets
+from termtally.operators.corpus import in_blocks, with_token_offsets
 from termtally.operators.vectors import count_vectors
 from termtally.plans.common import current_corpus, current_tokens
 
@@ -32,7 +32,8 @@ def sequence_fingerprints(corpus: DataFrame) -> DataFrame:
     which is associative, so documents of any length are fingerprinted by
     partial aggregates.
     """
-    placed = with_token_offsets(corpus.select("doc", "line_no", token_array("text").alias("toks"))).withColumn("n", F.size("toks"))
+    lines = in_blocks(corpus).select("doc", "_block", "line_no", token_array("text").alias("toks"))
+    placed = with_token_offsets(lines).withColumn("n", F.size("toks"))
     indexed = F.arrays_zip(F.col("toks").alias("t"), F.sequence(F.lit(1), F.greatest(F.col("n"), F.lit(1))).alias("i"))
 
     def line_hash(seed: int):
@@ -47,5 +48,5 @@ def sequence_fingerprints(corpus: DataFrame) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc, group_doc, group_size): documents with identical token sequences (ignoring line breaks)."""
-    prints = sequence_fingerprints(current_corpus(spark, tables_dir)).where(F.col("n_tokens") > 0)
+    prints = sequence_fingerprints(current_corpus(spark, tables_dir, blocks=True)).where(F.col("n_tokens") > 0)
     return _groups(prints, ["n_tokens", "fp1", "fp2"])

@@ -1,10 +1,13 @@
 """One dominant document is ranked, sorted and numbered by several tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from termtally.operators import ranking
-from termtally.operators.corpus import current_lines
+from termtally.operators.corpus import current_blocks, current_lines
+from termtally.plans.similarity import sequence_fingerprints
 from termtally.sources.count_files import read_count_lines, write_term_counts
 
 
@@ -67,6 +70,21 @@ def test_lines_of_a_large_document_are_cleaned_in_many_tasks(spark):
     assert max(sizes) < 50_000
 
 
+def test_tokens_are_not_shuffled_for_fingerprints(spark, capsys):
+    lines = spark.range(20).selectExpr("concat('d', id % 2) AS doc", "1 AS version", "id AS line_no", "concat('text ', id) AS text")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        sequence_fingerprints(current_blocks(lines)).explain("formatted")
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    shuffled = re.findall(r"^\(\d+\) Exchange.*\nInput \[\d+\]: (.*)$", capsys.readouterr().out, re.M)
+    assert sum("text#" in columns for columns in shuffled) == 1
+    assert not any("toks#" in columns for columns in shuffled)
+
+
 def test_count_files_are_read_once(spark, tmp_path):
     rows = [(f"d{i:02d}", f"t{j}", j + 1) for i in range(20) for j in range(3)]
     write_term_counts(spark.createDataFrame(rows, "doc string, term string, cnt bigint"), str(tmp_path / "counts"))
