@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.text import TOKEN_PATTERN, line_text, starts_with, token_array
-from termtally.operators.corpus import with_token_offsets
+from termtally.operators.corpus import in_blocks
 from termtally.operators.counts import term_counts
 from termtally.plans.common import current_corpus, current_tokens
+from termtally.session import ensure_checkpoint_dir
 from termtally.vocabulary import validate_prefix
 
 # A written word: Unicode letters, marks and decimal digits, with single apostrophes inside.
@@ -22,42 +23,49 @@ def concordance(spark: SparkSession, tables_dir: str, prefix: str = "ex", width:
     ``pos`` counts a document's tokens from 1 over all its lines; ``before``
     and ``after`` hold up to ``width`` tokens, in text order, across line breaks.
     """
-    return keywords_in_context(current_corpus(spark, tables_dir), prefix, width)
+    return keywords_in_context(current_corpus(spark, tables_dir, blocks=True), prefix, width)
 
 
 def keywords_in_context(corpus: DataFrame, prefix: str, width: int) -> DataFrame:
     """``concordance`` of (doc, line_no, text) lines.
 
-    Neighbours in the same line are cut from its tokens.  Only those in other
-    lines are looked up, by document and position, among the first and last
-    ``width`` tokens of each line, since no other token can be that near to
-    another line.  So a document of any size spreads over many tasks.
+    Each of the ``width`` lines with tokens before and after a line has at least
+    one, so they hold all neighbours.  They are looked up inside a block of lines;
+    for tokens near its edge, the neighbouring blocks' outer tokens are added, of
+    which there are few.  So a document of any size spreads over many tasks, and
+    the text is read once.
     """
     prefix = validate_prefix(prefix)
-    placed = with_token_offsets(corpus.select("doc", "line_no", token_array("text").alias("toks"))).where(F.size("toks") > 0)
-    n = F.size("toks")
-    hits = placed.where(F.exists("toks", lambda t: starts_with(t, prefix))) \
-        .select("doc", "line_no", "offset", "toks", F.posexplode("toks").alias("i", "term")).where(starts_with("term", prefix)) \
-        .select("doc", "line_no", "term", (F.col("offset") + F.col("i") + 1).alias("pos"),
-                F.slice("toks", F.greatest(F.col("i") - width + 1, F.lit(1)), F.least(F.col("i"), F.lit(width))).alias("left"),
-                F.slice("toks", F.col("i") + 2, F.lit(width)).alias("right"))
-    first_missing, last_missing = F.col("pos") - width, F.col("pos") + width
-    wanted = hits.select("doc", "pos", F.explode(F.concat(
-        F.filter(F.sequence(first_missing, F.col("pos") - 1), lambda p: (p > 0) & (p < F.col("pos") - F.size("left"))),
-        F.filter(F.sequence(F.col("pos") + 1, last_missing), lambda p: p > F.col("pos") + F.size("right")))).alias("at"))
-    edges = placed.select("doc", "offset", F.posexplode("toks").alias("i", "word"), n.alias("n")) \
-        .where((F.col("i") < width) | (F.col("i") >= F.col("n") - width)) \
-        .select("doc", (F.col("offset") + F.col("i") + 1).alias("at"), "word")
-    across = wanted.join(edges, ["doc", "at"]).groupBy("doc", "pos").agg(
-        F.sort_array(F.collect_list(F.struct("at", "word"))).alias("far"))  # at most 2 x width tokens
-
-    def words(keep) -> Column:
-        far = F.coalesce("far", F.array().cast("array<struct<at:bigint,word:string>>"))
-        return F.transform(F.filter(far, keep), lambda f: f["word"])
-
-    return hits.join(across, ["doc", "pos"], "left").select(
-        "doc", "pos", "line_no", "term", F.concat(words(lambda f: f["at"] < F.col("pos")), "left").alias("before"),
-        F.concat("right", words(lambda f: f["at"] > F.col("pos"))).alias("after"))
+    ensure_checkpoint_dir(corpus.sparkSession)
+    first = lambda words: F.slice(words, 1, width)
+    last = lambda words: F.slice(words, F.greatest(F.size(words) - width + 1, F.lit(1)), width)
+
+    def neighbours(group: list[str], order: str, heads: Column, tails: Column) -> tuple[Column, Column]:
+        rows = Window.partitionBy(*group).orderBy(order)
+        return (last(F.flatten(F.collect_list(tails).over(rows.rowsBetween(-max(width, 1), -1)))),
+                first(F.flatten(F.collect_list(heads).over(rows.rowsBetween(1, max(width, 1))))))
+
+    toks, in_block = F.col("toks"), Window.partitionBy("doc", "_block").orderBy("line_no")
+    lines = in_blocks(corpus).select("doc", "_block", "line_no", token_array("text").alias("toks")).where(F.size("toks") > 0)
+    left, right = neighbours(["doc", "_block"], "line_no", first(toks), last(toks))
+    before = F.sum(F.size("toks")).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    placed = lines.select("*", left.alias("left"), right.alias("right"), F.coalesce(before, F.lit(0)).alias("start"),
+                          F.lead("line_no").over(in_block).isNull().alias("ends"))
+    hits = F.filter(F.transform("toks", lambda t, i: F.when(starts_with(t, prefix), F.struct(
+        t.alias("term"), i.alias("i"), last(F.concat("left", F.slice("toks", F.greatest(i - width + 1, F.lit(1)), F.least(i, F.lit(width))))).alias("before"),
+        first(F.concat(F.slice("toks", i + 2, F.lit(width)), "right")).alias("after")))), lambda hit: hit.isNotNull())
+    kept = placed.where(F.exists("toks", lambda t: starts_with(t, prefix)) | (F.col("start") == 0) | F.col("ends")).select(
+        "doc", "_block", "line_no", "start", hits.alias("hits"),
+        F.when(F.col("start") == 0, first(F.concat("toks", "right"))).alias("head"),
+        F.when(F.col("ends"), last(F.concat("left", last(toks)))).alias("tail"),
+        F.when(F.col("ends"), F.col("start") + F.size("toks")).alias("n")).checkpoint()
+    blocks = kept.groupBy("doc", "_block").agg(*[F.max(c).alias(c) for c in ("head", "tail", "n")])
+    left, right = neighbours(["doc"], "_block", F.col("head"), F.col("tail"))
+    earlier = F.sum("n").over(Window.partitionBy("doc").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    around = blocks.select("doc", "_block", F.coalesce(earlier, F.lit(0)).alias("earlier"), left.alias("left"), right.alias("right"))
+    return kept.select("doc", "_block", "line_no", "start", F.explode("hits").alias("hit")).join(around, ["doc", "_block"]).select(
+        "doc", (F.col("earlier") + F.col("start") + F.col("hit.i") + 1).alias("pos"), "line_no", "hit.term",
+        last(F.concat("left", "hit.before")).alias("before"), first(F.concat("hit.after", "right")).alias("after"))
 
 
 def fragmented_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,23 @@ def test_contexts_cross_short_and_empty_lines(spark):
     assert sorted(found) == sorted(truth)
 
 
+def test_contexts_cross_blocks_and_read_the_text_once(spark):
+    # Made-up lines, some of whose numbers lie in blocks with a single word.
+    lines = [("d", n, text) for n, text in [(1, "exit a b"), (4095, "c"), (4096, "Exam"), (9000, "d e"), (20000, "f"), (20001, "next exit"), (50000, "g h i j k l")]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "doc string, line_no bigint, text string"
+    corpus = spark.createDataFrame(lines, schema).mapInArrow(counted, schema)
+    found = {r["pos"]: (r["line_no"], r["term"], "".join(r["before"]), "".join(r["after"])) for r in wording.keywords_in_context(corpus, "ex", 3).collect()}
+    assert found == {1: (1, "exit", "", "abc"), 5: (4096, "exam", "abc", "def"), 10: (20001, "exit", "efnext", "ghi")}
+    assert read.value == len(lines)
+
+
 def test_corrections_match_all_edits(spark):
     # Made-up words over few letters, so that many lie one edit apart.
     dice = random.Random(6)
