@@ -240,6 +240,16 @@ def test_exact_passages_are_found_behind_changed_ones(spark):
     assert exact == {3 * k + 2 for k in range(40)}
 
 
+def test_near_copies_are_found_behind_other_versions(spark):
+    rows = []
+    for k in range(40):  # made-up texts: a passage with two words changed, as it is, and with another word changed
+        passage = words(60, 8000 + k)
+        versions = [*passage[:18], "other", *passage[19:39], "words", *passage[40:]], passage, [*passage[:29], "new", *passage[30:]]
+        rows += [(3 * k + i, " ".join(words(60, f"before {k} {i}") + p + words(60, f"after {k} {i}"))) for i, p in enumerate(versions)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"] for r in found if r["earlier_id"] == r["doc_id"] - 1 and r["doc_id"] % 3 == 2} == {3 * k + 2 for k in range(40)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     ranks = tokenizer_file(BYTE_BPE_RANKS)
