@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termtally.operators import ranking
 from termtally.operators.corpus import current_blocks, current_lines
+from termtally.plans import common
 from termtally.plans.similarity import sequence_fingerprints
 from termtally.sources.count_files import read_count_lines, write_term_counts
 
@@ -100,3 +101,13 @@ def test_count_files_are_read_once(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("count files") for s in tracker.getJobInfo(job).stageIds]
     assert sum(stage.numTasks >= 20 for stage in stages) == 1
     assert {(r.doc, r.line_no, r.line) for r in lines.collect()} == {(d, n, f"{t}\t{n}") for d, t, n in rows}
+
+
+def test_more_text_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    lines = spark.range(2000).selectExpr("concat('d', id) doc", "1 version", "1L line_no", "'some words' text", "'web' source",
+                                         "timestamp'2026-01-01' written_at", "timestamp'2026-01-01' ingested_at")
+    lines.coalesce(1).write.parquet(str(tmp_path / "doc_lines.parquet"))
+    tasks = lambda: common.current_corpus(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+    assert tasks() <= spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(common, "TASK_BYTES", 200)
+    assert tasks() > 2 * spark.sparkContext.defaultParallelism
